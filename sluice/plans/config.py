@@ -118,3 +118,30 @@ def merge_insert_only_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs = read_table(spark, base_dir, "job_config").select("depth", "batch_name", "job_name", "tbl_max_records")
     incr = F.col("batch_name").endswith("_INCR")
     return merge_insert_only(jobs.filter(~incr), jobs.filter(incr), ["job_name"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+ENABLED_FEEDS_SQL = (
+    "SELECT DISTINCT lower(trim(entity)) AS entity, t.tenant FROM feed_switches JOIN (VALUES ('US', 1), ('CANADA', 2)) "
+    "t(tenant, code) ON tenant_code = t.code OR tenant_code = 3 WHERE disabled = 0 AND lower(trim(entity)) IN "
+    "('deals', 'organizations', 'persons', 'products')"
+)
+
+TENANT_SETTING_SQL = " UNION ALL ".join(
+    f"SELECT e.entity, '{tenant}' AS tenant, (SELECT {col} FROM feed_switches f WHERE lower(trim(f.entity)) = e.entity "
+    f"AND {col} IS NOT NULL ORDER BY seq DESC LIMIT 1) AS setting FROM (SELECT DISTINCT lower(trim(entity)) AS entity "
+    "FROM feed_switches WHERE entity IS NOT NULL) e"
+    for tenant, col in (("US", "us_value"), ("CANADA", "canada_value"))
+)
+
+PE_JOBS_SQL = (
+    "SELECT DISTINCT trim(job_name) AS job_name, batch_name FROM job_config WHERE depth = 0 AND ends_with(trim(job_name), '_PE')"
+)
+
+MERGE_INSERT_ONLY_JOBS_SQL = (
+    "SELECT depth, batch_name, job_name, tbl_max_records FROM job_config WHERE NOT ends_with(batch_name, '_INCR') "
+    "UNION ALL SELECT depth, batch_name, job_name, tbl_max_records FROM job_config s WHERE ends_with(batch_name, '_INCR') "
+    "AND NOT EXISTS (SELECT 1 FROM job_config t WHERE NOT ends_with(t.batch_name, '_INCR') AND t.job_name = s.job_name)"
+)

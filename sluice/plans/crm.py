@@ -382,3 +382,15 @@ PRUNE_HISTORY_SQL = (
     f"SELECT tenant, id, update_time FROM ({SYNC_DEALS_SQL}) h WHERE slice = 'HIST' AND NOT EXISTS "
     "(SELECT 1 FROM deal_pulls a WHERE a.slice = 'ACTIVE' AND a.tenant = h.tenant AND a.id = h.id)"
 )
+
+
+def _crm_sync_all_sql() -> str:
+    from sluice.plans.config import ENABLED_FEEDS_SQL
+
+    return (
+        f"SELECT f.* FROM ({FEED_SUMMARY_SQL}) f WHERE EXISTS (SELECT 1 FROM ({ENABLED_FEEDS_SQL}) e WHERE "
+        "e.entity = lower(f.entity) AND CASE e.tenant WHEN 'US' THEN 'US' ELSE 'Canada' END = f.tenant_label)"
+    )
+
+
+CRM_SYNC_ALL_SQL = _crm_sync_all_sql()
