@@ -353,7 +353,7 @@ FEED_SUMMARY_SQL = " UNION ALL ".join(
 _BEFORE = f"(SELECT * FROM deal_pulls WHERE fetched_at < TIMESTAMP '{CUTOFF}')"
 _AFTER = f"(SELECT * FROM deal_pulls WHERE fetched_at >= TIMESTAMP '{CUTOFF}')"
 
-_STALE = "((s.update_time IS NULL AND t.update_time IS NOT NULL) OR s.update_time < t.update_time)"
+_STALE = "((s.update_time IS NULL AND t.update_time IS NOT NULL) OR coalesce(s.update_time < t.update_time, false))"
 MERGE_UPSERT_DEALS_SQL = (
     f"WITH tgt AS ({SYNC_DEALS_SQL.replace('FROM deal_pulls', 'FROM ' + _BEFORE)}), "
     f"stg AS ({SYNC_DEALS_SQL.replace('FROM deal_pulls', 'FROM ' + _AFTER)}) "

@@ -238,6 +238,23 @@ def load_job_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_jobs(source_stats(spark, base_dir), read_table(spark, base_dir, "job_config"))
 
 
+def run_report(stats: DataFrame) -> DataFrame:
+    """One row: tables with and without changed rows, non-empty names by size (ties by name) and
+    empty names in order. The lists hold one entry per configured table."""
+    nonempty = F.col("row_count") > 0
+    by_size = F.sort_array(F.collect_list(F.when(nonempty, F.struct((-F.col("row_count")).alias("k"), "table_name"))))
+    empty = F.sort_array(F.collect_list(F.when(~nonempty, F.col("table_name"))))
+    return stats.agg(
+        F.count_if(nonempty).alias("nonempty_tables"), F.count_if(~nonempty).alias("empty_tables"),
+        F.transform(by_size, lambda x: x["table_name"]).alias("by_size"), empty.alias("empty_names"),
+    )
+
+
+def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run report after a load, from the row-count table."""
+    return run_report(source_stats(spark, base_dir))
+
+
 def load_config(jobs: DataFrame) -> DataFrame:
     """Merge spec per load table, with ``conflict`` when the configuration is ambiguous."""
     spec = F.struct("tgt_table", "stg_table", "merge_condition")
@@ -452,3 +469,9 @@ CHUNKED_EXTRACT_CODE_COMBOS_SQL = (
     f"SELECT k, 0, -1, strftime(TIMESTAMP '{EXTRACT_AS_OF}', '%m-%d-%Y %H-%M-%S') FROM "
     "(SELECT unnest(generate_series(1, (SELECT k FROM n))) AS k)"
 )
+
+LOAD_SUMMARY_SQL = (
+    "SELECT count(*) FILTER (WHERE row_count > 0) AS nonempty_tables, count(*) FILTER (WHERE row_count = 0) AS empty_tables, "
+    "coalesce(list(table_name ORDER BY row_count DESC, table_name) FILTER (WHERE row_count > 0), []) AS by_size, "
+    f"coalesce(list(table_name ORDER BY table_name) FILTER (WHERE row_count = 0), []) AS empty_names FROM ({REFRESH_SOURCE_STATS_SQL})"
+)

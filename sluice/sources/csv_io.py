@@ -22,6 +22,10 @@ ROUND_TRIP = {
     "timestampFormat": TIMESTAMP_TEXT,
     "dateFormat": "yyyy-MM-dd",
 }
+# On read, an unquoted empty field is null and a quoted one ("") is empty text. Spark compares
+# both to ``nullValue``, so reads name a marker that never occurs as a whole field instead.
+READ_NULL_MARKER = "\u0000"
+READ = {**ROUND_TRIP, "nullValue": READ_NULL_MARKER, "emptyValue": ""}
 
 
 def csv_export(df: DataFrame, path: str, columns=None, gzip: bool = False, max_records: int | None = None) -> str:
@@ -39,7 +43,7 @@ def csv_export(df: DataFrame, path: str, columns=None, gzip: bool = False, max_r
 def csv_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headered CSV with a declared schema (never inferred). Every file's header must name
     the declared columns, and a malformed record fails the read instead of turning into nulls."""
-    return (spark.read.options(**ROUND_TRIP).option("enforceSchema", "false").option("mode", "FAILFAST")
+    return (spark.read.options(**READ).option("enforceSchema", "false").option("mode", "FAILFAST")
             .schema(schema).csv(path))
 
 
@@ -52,7 +56,7 @@ def copy_into(spark: SparkSession, path: str, target_columns, check_header: bool
     """
     names = [c for c, _ in target_columns]
     text_schema = ", ".join(f"`{c}` string" for c in names)
-    reader = spark.read.options(**ROUND_TRIP).option("mode", "FAILFAST")
+    reader = spark.read.options(**READ).option("mode", "FAILFAST")
     reader = reader.option("enforceSchema", "false" if check_header else "true")
     raw = reader.schema(text_schema).csv(path)
     typed = []

@@ -23,10 +23,14 @@ def table_name(location: str) -> str:
 
 
 def ensure_table(spark: SparkSession, location: str, schema_ddl: str, partition_cols=()) -> str:
-    """Register (idempotently) an external Parquet table at ``location`` and return its name."""
+    """Register (idempotently) an external Parquet table at ``location`` and return its name.
+
+    Partitioned tables overwrite dynamically: an overwrite replaces only the partitions it writes.
+    """
     name = table_name(location)
     parts = f"PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet {parts} LOCATION '{location}'")
+    opts = "OPTIONS ('partitionOverwriteMode' = 'dynamic')" if partition_cols else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet {opts} {parts} LOCATION '{location}'")
     return name
 
 
@@ -74,7 +78,7 @@ def replace_partitions(spark: SparkSession, staged: DataFrame, location: str, pa
     with_rows = [v for v in owned if v in present]
     if with_rows:
         # One dynamic overwrite rewrites every owned partition that has rows.
-        spark.table(view).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        spark.table(view).write.insertInto(name, overwrite=True)
     for values in owned:
         if values in present:
             continue
