@@ -34,17 +34,25 @@ def apply_to_buckets(rows: DataFrame, target: str, staging: str, batch_id: int,
     """Merge ``rows`` into the bucketed table at ``target`` keeping the first row per key under
     ``order``; only the buckets present in ``rows`` are read and rewritten."""
     spark = rows.sparkSession
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    # At most ``buckets`` values.
-    touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    if fs.exists(spark, target):
-        current = spark.read.schema(rows.schema).parquet(target).filter(F.col("_bucket").isin(touched))
-        rows = current.unionByName(rows)
-    merged = latest_per_key(rows, list(keys), order)
-    stage = os.path.join(staging, f"batch_id={batch_id}")
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
+    # The micro-batch is read once: bucket discovery and the merge both use the cached rows.
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        # At most ``buckets`` values.
+        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        both = rows
+        if fs.exists(spark, target):
+            current = spark.read.schema(rows.schema).parquet(target).filter(F.col("_bucket").isin(touched))
+            both = current.unionByName(rows)
+        # Clustering by bucket lets one task merge and write each bucket (one file per bucket);
+        # the version pick partitions by (bucket, key), which that clustering already satisfies.
+        both = both.repartition(len(touched), "_bucket")
+        merged = latest_per_key(both, ["_bucket", *keys], order)
+        stage = os.path.join(staging, f"batch_id={batch_id}")
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
+    finally:
+        rows.unpersist()
     (spark.read.schema(merged.schema).parquet(stage).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
 
