@@ -85,10 +85,31 @@ def split_quarantine(raw: DataFrame):
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
+QUARANTINE_COLUMNS = ["tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", "id", "reason"]
+
+
+def run_deal_quarantine(spark: SparkSession, raw: DataFrame, quarantine: str):
+    """Set bad raw deal rows aside before the snapshot job.
+
+    Bad rows (whole records plus their reason) are appended to the quarantine table at
+    ``quarantine``; returns the good rows for the snapshot job and the run report's count of
+    quarantined rows per reason.
+    """
+    good, bad = split_quarantine(raw)
+    bad.write.mode("append").parquet(quarantine)
+    kept = spark.read.schema(bad.schema).parquet(quarantine)
+    report = kept.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return good, report
+
+
 def quarantine_bad_deals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw deal rows breaking the declared contract, with the first reason, repeats kept."""
-    _, bad = split_quarantine(pulls(spark, base_dir, DEALS))
-    return bad.select("tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", "id", "reason")
+    """Raw deal rows breaking the declared contract, with the first reason, repeats kept, as
+    written to a fresh quarantine table."""
+    from sluice.session import new_location
+
+    location = new_location(spark, "deal-quarantine")
+    run_deal_quarantine(spark, pulls(spark, base_dir, DEALS), location)
+    return spark.read.parquet(location).select(*QUARANTINE_COLUMNS)
 
 
 # Raw reference fields per pull table.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice import functions as fx
 from sluice.operators.dedup import latest_per_key
-from sluice.operators.extract import chunk_ranges, delta_filter, number_rows
+from sluice.operators.extract import add_sentinel, chunk_ranges, delta_filter, number_rows
 from sluice.operators.graph import resolve_links
 from sluice.operators.merge import merge_upsert
 from sluice.plans.config import typed_params
@@ -327,6 +327,29 @@ def chunked_extract(source: DataFrame, key: str, version: str, begin: str, end:
     return labelled.unionByName(sentinels)
 
 
+def delta_extract(source: DataFrame, key: str, version: str, begin: str, end: str, as_of: str,
+                  lo: int = 1, hi: int | None = None, audit_cols=("creation_date", "last_update_date")) -> DataFrame:
+    """The source-side extract of one change window: rows changed in [begin, end], numbered by
+    ``key``, timestamps as ``MM-dd-yyyy HH-mm-ss`` text, plus one sentinel row (-1 numbers, ``X``
+    text, ``as_of`` for the audit dates, 1900-01-01 for other dates); rows numbered in [lo, hi)
+    and the sentinel are returned, the row number itself is dropped."""
+    window = delta_filter(source, version, begin, end)
+    numbered = add_sentinel(number_rows(window, key), as_of, audit_cols, "row_num")
+    keep = (F.col("row_num") == 0) | (F.col("row_num") >= lo)
+    if hi is not None:
+        keep = (F.col("row_num") == 0) | ((F.col("row_num") >= lo) & (F.col("row_num") < hi))
+    text = {f.name: F.date_format(f.name, fx.ERP_TS_FILE_FORMAT) for f in source.schema.fields
+            if f.dataType.typeName() in ("timestamp_ntz", "timestamp")}
+    return numbered.filter(keep).withColumns(text).drop("row_num")
+
+
+def delta_extract_code_combos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """March 2024 changes of the account combinations as the extract query returns them: all 129
+    columns, dates as text, and the sentinel row."""
+    combos = read_table(spark, base_dir, "code_combos")
+    return delta_extract(combos, "code_combination_id", "last_update_date", EXTRACT_BEGIN, EXTRACT_END, EXTRACT_AS_OF)
+
+
 def chunked_extract_code_combos(spark: SparkSession, base_dir: str) -> DataFrame:
     """March 2024 changes of the account combinations, extracted in chunks of 200 rows."""
     combos = read_table(spark, base_dir, "code_combos")
@@ -475,3 +498,27 @@ LOAD_SUMMARY_SQL = (
     "coalesce(list(table_name ORDER BY row_count DESC, table_name) FILTER (WHERE row_count > 0), []) AS by_size, "
     f"coalesce(list(table_name ORDER BY table_name) FILTER (WHERE row_count = 0), []) AS empty_names FROM ({REFRESH_SOURCE_STATS_SQL})"
 )
+
+
+def _delta_extract_sql() -> str:
+    from sluice.schemas import CODE_COMBO_COLUMNS
+
+    def data(c, t):
+        return f"strftime({c}, '%m-%d-%Y %H-%M-%S') AS {c}" if t == "timestamp_ntz" else c
+
+    def sentinel(c, t):
+        if t == "timestamp_ntz":
+            when = EXTRACT_AS_OF if c in ("creation_date", "last_update_date") else "1900-01-01 00:00:00"
+            return f"strftime(TIMESTAMP '{when}', '%m-%d-%Y %H-%M-%S') AS {c}"
+        if t == "string":
+            return f"'X' AS {c}"
+        return f"CAST(-1 AS {t.upper()}) AS {c}"
+
+    cols = CODE_COMBO_COLUMNS
+    return (
+        f"SELECT {', '.join(data(c, t) for c, t in cols)} FROM code_combos WHERE last_update_date BETWEEN "
+        f"TIMESTAMP '{EXTRACT_BEGIN}' AND TIMESTAMP '{EXTRACT_END}' UNION ALL SELECT {', '.join(sentinel(c, t) for c, t in cols)}"
+    )
+
+
+DELTA_EXTRACT_CODE_COMBOS_SQL = _delta_extract_sql()

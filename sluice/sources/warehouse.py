@@ -101,3 +101,4 @@ def append_rows(spark: SparkSession, df: DataFrame, location: str, partition_col
 def read_table(spark: SparkSession, location: str, columns) -> DataFrame:
     """Read a target table back in the caller's column order."""
     return spark.table(table_name(location)).select(*columns)
+

@@ -123,3 +123,20 @@ def test_decode_python_literals(spark):
     got = [r[0] for r in df.select(decode_literal("t", schema)).collect()]
     assert [tuple(x) for x in got[0]] == [("work", "a@b.example", True), (None, "\xa0x", False)]
     assert got[1] == [] and got[2] is None and got[3] is None
+
+
+def test_listing_expires_by_kind(spark, tmp_path):
+    from sluice.plans.ledger import expired
+    from sluice.sources.files import classify_files, list_files
+
+    now = dt.datetime(2024, 7, 1)
+    ages = {"a.csv": 3, "b.csv": 1, "keep.txt": 10, "logs/x.log": 8, "logs/y.log": 6}
+    for name, days in ages.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("x")
+        stamp = (now - dt.timedelta(days=days)).replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+    files = classify_files(list_files(spark, str(tmp_path)))
+    got = sorted(os.path.basename(r["path"]) for r in expired(files, "2024-07-01 00:00:00").collect())
+    assert got == ["a.csv", "x.log"]
