@@ -62,6 +62,14 @@ def json_string(col) -> Column:
     return F.when(_c(col).isNull(), F.lit("null")).otherwise(wrapped.substr(F.lit(2), F.length(wrapped) - 2))
 
 
+def jsonify_structs(df):
+    """Every struct or map column of ``df`` as JSON text (lists and scalars are left alone)."""
+    from pyspark.sql.types import MapType, StructType
+
+    nested = {f.name: json_text(f.name) for f in df.schema.fields if isinstance(f.dataType, (StructType, MapType))}
+    return df.withColumns(nested) if nested else df
+
+
 def raw_json(col) -> Column:
     """Keep text that already is JSON as received; null becomes the text ``null``."""
     return F.coalesce(_c(col), F.lit("null"))

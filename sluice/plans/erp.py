@@ -134,6 +134,25 @@ def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
                         "data_rows", "sentinel_rows", "landed_at")
 
 
+def chunk_gaps(files: DataFrame) -> DataFrame:
+    """Per table and batch: the chunk files present and the chunk numbers missing below the
+    highest one (a chunk that never landed)."""
+    per_batch = files.groupBy("table_name", "batch_id").agg(
+        F.count_distinct("chunk_no").alias("chunks"), F.max("chunk_no").alias("last_chunk"),
+        F.collect_set("chunk_no").alias("have"),
+    )
+    missing = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.col("last_chunk")), F.col("have"))
+    return per_batch.select("table_name", "batch_id", "chunks", "last_chunk", F.array_sort(missing).alias("missing"))
+
+
+def landing_chunk_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed batches whose chunk files are not numbered 1..n without holes."""
+    files = landed(spark, base_dir).select("file_name").distinct().select(
+        fx.table_from_file("file_name").alias("table_name"), fx.batch_from_file("file_name").alias("batch_id"),
+        fx.chunk_from_file("file_name").alias("chunk_no"))
+    return chunk_gaps(files).filter(F.size("missing") > 0)
+
+
 def sentinel_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files breaking the extract contract: not exactly one sentinel, or data newer than the run."""
     rows = staged_lines(landed(spark, base_dir), keep_sentinels=True)
@@ -522,3 +541,11 @@ def _delta_extract_sql() -> str:
 
 
 DELTA_EXTRACT_CODE_COMBOS_SQL = _delta_extract_sql()
+
+LANDING_CHUNK_GAPS_SQL = (
+    "SELECT table_name, batch_id, count(DISTINCT chunk_no) AS chunks, max(chunk_no) AS last_chunk, "
+    "list_sort(list_filter(generate_series(1, max(chunk_no)), lambda k: NOT list_contains(list(DISTINCT chunk_no), k))) "
+    f"AS missing FROM (SELECT DISTINCT {_TABLE} AS table_name, {_BATCH} AS batch_id, CAST(regexp_extract(file_name, "
+    "'_UCM[0-9]+_([0-9]+)', 1) AS BIGINT) AS chunk_no FROM aging_lines_landed) GROUP BY table_name, batch_id "
+    "HAVING len(missing) > 0"
+)

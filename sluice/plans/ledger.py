@@ -238,6 +238,25 @@ def watermark_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
     return watermark_path(read_table(spark, base_dir, "batch_events"), params)
 
 
+def window_gaps(batches: DataFrame, batch_name: str = "EXTRACT_INCR") -> DataFrame:
+    """Consecutive completed extracts of each pipeline whose windows leave a gap: a row changed
+    between the previous window's end and this window's start was extracted by neither."""
+    done = batches.filter((F.col("batch_name") == batch_name) & (F.col("status") == "COMPLETED"))
+    w = Window.partitionBy("source_app_id", "batch_name").orderBy("batch_id")
+    prev = done.select(
+        "source_app_id", "batch_id", F.lag("batch_id").over(w).alias("previous_batch_id"),
+        F.lag("src_extr_end_date").over(w).alias("previous_end"), F.col("src_extr_start_date").alias("window_start"),
+    )
+    gap = F.timestamp_diff("SECOND", F.col("previous_end"), F.col("window_start"))
+    return prev.filter(F.col("window_start") > F.col("previous_end")).select(
+        "source_app_id", "batch_id", "previous_batch_id", "previous_end", "window_start", gap.alias("gap_seconds"))
+
+
+def extract_window_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps between consecutive completed INCR extract windows."""
+    return window_gaps(batch_state(read_table(spark, base_dir, "batch_events")))
+
+
 def rerun_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """FAILED or RUNNING batches with their job progress and the last batch completed before them.
 
@@ -564,3 +583,12 @@ EXPIRED_FILES_SQL = (
     "UNION ALL SELECT log_path, 'log', max(modified_at) FROM log_lines GROUP BY ALL "
     f"HAVING max(modified_at) < {_AS_OF_SQL} - INTERVAL 7 DAY"
 )
+
+EXTRACT_WINDOW_GAPS_SQL = (
+    "SELECT source_app_id, batch_id, previous_batch_id, previous_end, window_start, "
+    "date_diff('second', previous_end, window_start) AS gap_seconds FROM (SELECT source_app_id, batch_id, "
+    "lag(batch_id) OVER w AS previous_batch_id, lag(src_extr_end_date) OVER w AS previous_end, "
+    f"src_extr_start_date AS window_start FROM ({_BATCH_STATE_SQL}) WHERE batch_name = 'EXTRACT_INCR' AND "
+    "status = 'COMPLETED' WINDOW w AS (PARTITION BY source_app_id, batch_name ORDER BY batch_id)) "
+    "WHERE window_start > previous_end"
+)

@@ -118,6 +118,13 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return rows.withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
 
 
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Batch scan of a landing directory: every landed chunk file's rows under the declared
+    extract schema (headers checked), with ``file_name`` and ``landed_at`` as in the stream."""
+    rows = spark.read.schema(f"{LANDED_CSV_SCHEMA}, file_name string").options(**CSV_OPTIONS).csv(landing_dir)
+    return rows.withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, work: str, archive_dir: str | None = None,
                    files_per_batch: int = 1) -> DataFrame:
     """Ingest every landed file exactly once into a typed table (sentinels removed, dates parsed).

@@ -78,3 +78,29 @@ def test_resolve_links_matches_walk(spark):
     df = spark.createDataFrame(list(links.items()), "id bigint, alt bigint")
     got = {r["id"]: (r["resolved_id"], r["hops"], r["outcome"]) for r in resolve_links(df, "id", "alt").collect()}
     assert got == {k: _walk(links, k) for k in links}
+
+
+def test_chunk_gaps_finds_missing_chunks(spark):
+    from sluice.plans.erp import chunk_gaps
+
+    files = spark.createDataFrame(
+        [("T", 1, 1), ("T", 1, 2), ("T", 1, 4), ("T", 2, 1), ("U", 1, 3)], "table_name string, batch_id bigint, chunk_no bigint")
+    got = {(r["table_name"], r["batch_id"]): list(r["missing"]) for r in chunk_gaps(files).collect()}
+    assert got == {("T", 1): [3], ("T", 2): [], ("U", 1): [1, 2]}
+
+
+def test_window_gaps_between_completed_extracts(spark):
+    from sluice.plans.ledger import window_gaps
+
+    t = dt.datetime
+    rows = [  # made-up ledger state
+        (41, "EXTRACT_INCR", 1, "COMPLETED", t(2024, 1, 1), t(2024, 1, 5)),
+        (41, "EXTRACT_INCR", 2, "FAILED", t(2024, 1, 9), t(2024, 1, 12)),
+        (41, "EXTRACT_INCR", 3, "COMPLETED", t(2024, 1, 4), t(2024, 1, 8)),
+        (41, "EXTRACT_INCR", 4, "COMPLETED", t(2024, 1, 9), t(2024, 1, 12)),
+        (42, "EXTRACT_INCR", 5, "COMPLETED", t(2024, 1, 1), t(2024, 1, 2)),
+    ]
+    df = spark.createDataFrame(rows, "source_app_id bigint, batch_name string, batch_id bigint, status string, "
+                                     "src_extr_start_date timestamp_ntz, src_extr_end_date timestamp_ntz")
+    got = [(r["batch_id"], r["previous_batch_id"], r["gap_seconds"]) for r in window_gaps(df).collect()]
+    assert got == [(4, 3, 86400)]

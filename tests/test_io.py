@@ -140,3 +140,32 @@ def test_listing_expires_by_kind(spark, tmp_path):
     files = classify_files(list_files(spark, str(tmp_path)))
     got = sorted(os.path.basename(r["path"]) for r in expired(files, "2024-07-01 00:00:00").collect())
     assert got == ["a.csv", "x.log"]
+
+
+def test_landed_files_batch_scan(spark, tmp_path):
+    from sluice.streaming.jobs import CSV_OPTIONS, landed_files
+
+    # Made-up landed chunk rows for the test (text kept exactly, including padding).
+    cols = ["aging_period_line_id", "last_updated_by", "last_update_date", "created_by", "creation_date",
+            "aging_period_id", "period_sequence_num", "days_start", "days_to", "type"]
+    rows = [(1, "u", "01-02-2024 03:04:05", "c", "01-01-2024 00:00:00", 7, 1, 0, 30, "current "),
+            (-1, "X", "01-03-2024 00:11:00", "X", "01-03-2024 00:11:00", -1, -1, -1, -1, "X")]
+    from sluice.schemas import AGING_LINE_NAMES
+
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c.endswith(('_id', '_num', '_start', '_to')) else 'string'}" for c in cols))
+    for c in AGING_LINE_NAMES[len(cols):]:
+        df = df.withColumn(c, F.lit(None).cast("bigint" if c == "object_version_number" else "string"))
+    df = df.withColumn("file_name", F.lit("AGING_PERIOD_LINES_UCM7_1.csv"))
+    df.write.partitionBy("file_name").options(**CSV_OPTIONS).csv(str(tmp_path / "landing"))
+    got = landed_files(spark, str(tmp_path / "landing")).orderBy("aging_period_line_id").collect()
+    assert [r["aging_period_line_id"] for r in got] == [-1, 1]
+    assert got[1]["type"] == "current " and got[1]["file_name"] == "AGING_PERIOD_LINES_UCM7_1.csv"
+    assert got[1]["landed_at"] is not None
+
+
+def test_jsonify_structs_leaves_lists(spark):
+    from sluice.functions import jsonify_structs
+
+    df = spark.createDataFrame([((1, "a"), [1, 2], "s")], "st struct<x:int,y:string>, l array<int>, s string")
+    row = jsonify_structs(df).first()
+    assert row["st"] == '{"x":1,"y":"a"}' and list(row["l"]) == [1, 2] and row["s"] == "s"

@@ -74,6 +74,8 @@ CASES = [
     (erp.sentinel_audit, erp.SENTINEL_AUDIT_SQL),
     (erp.chunked_extract_code_combos, erp.CHUNKED_EXTRACT_CODE_COMBOS_SQL),
     (erp.delta_extract_code_combos, erp.DELTA_EXTRACT_CODE_COMBOS_SQL),
+    (erp.landing_chunk_gaps, erp.LANDING_CHUNK_GAPS_SQL),
+    (ledger.extract_window_gaps, ledger.EXTRACT_WINDOW_GAPS_SQL),
     (erp.alternate_account_resolution, erp.ALTERNATE_ACCOUNT_RESOLUTION_SQL),
     (staging.csv_export_deals, staging.CSV_EXPORT_DEALS_SQL),
     (staging.copy_into_products, staging.COPY_INTO_PRODUCTS_SQL),
