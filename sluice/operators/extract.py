@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.ml.feature import Bucketizer
 
 from sluice import functions as fx
 
@@ -28,9 +29,14 @@ def number_rows(df: DataFrame, order_col: str, buckets: int | None = None, name:
     k = buckets or max(2, spark.sparkContext.defaultParallelism)
     probs = [i / k for i in range(1, k)]
     bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, 0.001) if b is not None))
-    arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.size(F.filter(arr, lambda b: b < F.col(order_col).cast("double"))) if bounds else F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
+    # Binary search on the JVM per row. Bucket ids only have to be monotone in the key, which the
+    # double view of a bigint key keeps, so numbering stays exact even for very large ids.
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        tagged = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(
+            df.withColumn("_key", F.col(order_col).cast("double"))).drop("_key")
+    else:  # empty input
+        tagged = df.withColumn("_bucket", F.lit(0.0))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the offset window runs over at most ``k`` rows.
     offsets = counts.withColumn(

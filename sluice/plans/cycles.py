@@ -17,6 +17,7 @@ from sluice.plans import erp, ledger
 from sluice.plans.config import typed_params
 from sluice.schemas import AGING_LINE_NAMES, BATCH_EVENTS, JOB_EVENTS, ddl
 from sluice.session import new_location
+from sluice.sources import fs
 from sluice.sources.tables import read_table
 
 AS_OF = ledger.AS_OF
@@ -134,7 +135,7 @@ def run_daily_cycle(spark: SparkSession, base_dir: str, root: str, as_of: str =
     events = base_events.unionByName(own)
     done = own.filter((F.col("batch_name") == "LOAD_INCR") & (F.col("batch_status") == "COMPLETED")
                       & (F.col("event_time") == _ts(as_of)))
-    if not done.isEmpty() and os.path.isdir(target):
+    if not done.isEmpty() and fs.exists(spark, target):
         return spark.read.parquet(target).select(*AGING_LINE_NAMES)
 
     stats = erp.source_stats(spark, base_dir, as_of)

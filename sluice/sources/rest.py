@@ -88,7 +88,10 @@ class CrmPagesReader(DataSourceReader):
 
     def read(self, partition: _Slot):
         stream = partition.stream
-        fetched = dt.datetime.fromisoformat(self.options["fetched_at"]) if "fetched_at" in self.options else dt.datetime.now()
+        if "fetched_at" in self.options:
+            fetched = dt.datetime.fromisoformat(self.options["fetched_at"])
+        else:  # fetch time in UTC wall-clock time, like every other timestamp_ntz column
+            fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         j = 0
         while True:
             start = (partition.reader + j * partition.readers) * self.limit
