@@ -260,13 +260,11 @@ def run_crm_sync(spark: SparkSession, base_dir: str, warehouse_root: str, reques
     ``requested`` lists (entity, tenant) pairs to run; a pair without an enabled feed fails the run
     before anything is written. By default every enabled feed runs. Returns the run report rows.
     """
-    from sluice.plans.config import enabled_feed_pairs
+    from sluice.plans.config import enabled_feed_pairs, require_feeds
 
     enabled = enabled_feed_pairs(spark, base_dir)
     wanted = enabled if requested is None else [tuple(p) for p in requested]
-    missing = [p for p in wanted if p not in enabled]
-    if missing:
-        raise ValueError(f"no enabled feed for {missing}")
+    require_feeds(enabled, wanted)
     reports = []
     for name, entity in ENTITIES.items():
         tenants = tuple(t for e, t in wanted if e == name)
