@@ -74,6 +74,18 @@ def pulls(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
     return read_table(spark, base_dir, entity.table)
 
 
+def union_pulls(*pulled: DataFrame | None) -> DataFrame:
+    """Concatenate separate pulls of one entity (deals come as a ``deleted`` and an
+    ``all_not_deleted`` pull); a missing pull counts as empty."""
+    present = [p for p in pulled if p is not None]
+    if not present:
+        raise ValueError("no pull to union")
+    out = present[0]
+    for p in present[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def snapshot(entity: Entity, pulled: DataFrame) -> DataFrame:
     """One conformed row per (tenant, slice, id): the newest pulled version."""
     return conform(latest_per_key(pulled, KEY, snapshot_order(entity)), entity)

@@ -124,6 +124,22 @@ class CrmPagesDataSource(DataSource):
         return CrmPagesReader(self.options)
 
 
+# Deal pulls come in two statuses; the other entities have one pull per saved filter.
+DEAL_STATUSES = ("deleted", "all_not_deleted")
+
+
+def entity_streams(entity: str, filters: dict) -> list[dict]:
+    """Page streams for one entity: ``filters`` maps (tenant, slice) to the saved filter id used
+    for that slice (None for an unfiltered pull). Deals get one stream per status."""
+    statuses = DEAL_STATUSES if entity == "deals" else (None,)
+    streams = []
+    for (tenant, slice_), filter_id in sorted(filters.items()):
+        for status in statuses:
+            name = "_".join(x for x in (entity, tenant, slice_, status) if x)
+            streams.append({"name": name, "tenant": tenant, "slice": slice_, "status": status, "filter_id": filter_id})
+    return streams
+
+
 def rest_paged_scan(spark: SparkSession, record_schema: str, streams: list[dict], readers: int = 4,
                     **options) -> DataFrame:
     """Scan paged records into rows: the page envelope plus the record's fields parsed with the

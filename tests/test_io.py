@@ -169,3 +169,16 @@ def test_jsonify_structs_leaves_lists(spark):
     df = spark.createDataFrame([((1, "a"), [1, 2], "s")], "st struct<x:int,y:string>, l array<int>, s string")
     row = jsonify_structs(df).first()
     assert row["st"] == '{"x":1,"y":"a"}' and list(row["l"]) == [1, 2] and row["s"] == "s"
+
+
+def test_entity_streams_and_pull_union(spark):
+    from sluice.plans.crm import union_pulls
+    from sluice.sources.rest import entity_streams
+
+    streams = entity_streams("deals", {("US", "ACTIVE"): 12, ("CANADA", "HIST"): None})
+    assert [s["name"] for s in streams] == ["deals_CANADA_HIST_deleted", "deals_CANADA_HIST_all_not_deleted",
+                                            "deals_US_ACTIVE_deleted", "deals_US_ACTIVE_all_not_deleted"]
+    assert len(entity_streams("products", {("US", "HIST"): 3})) == 1
+    a = spark.createDataFrame([(1, "deleted")], "id bigint, pull_status string")
+    assert union_pulls(a, None).count() == 1
+    assert union_pulls(a, a).count() == 2
