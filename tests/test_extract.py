@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -104,3 +106,12 @@ def test_window_gaps_between_completed_extracts(spark):
                                      "src_extr_start_date timestamp_ntz, src_extr_end_date timestamp_ntz")
     got = [(r["batch_id"], r["previous_batch_id"], r["gap_seconds"]) for r in window_gaps(df).collect()]
     assert got == [(4, 3, 86400)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 24)), min_size=1, max_size=25))
+def test_resolve_links_matches_walk_on_random_graphs(spark, targets):
+    links = {i + 1: (None if t is None else t + 1) for i, t in enumerate(targets)}  # ids 1..n, 25 is often missing
+    df = spark.createDataFrame(list(links.items()), "id bigint, alt bigint")
+    got = {r["id"]: (r["resolved_id"], r["hops"], r["outcome"]) for r in resolve_links(df, "id", "alt").collect()}
+    assert got == {k: _walk(links, k) for k in links}
