@@ -27,8 +27,13 @@ def merge_upsert(target: DataFrame, stage: DataFrame, keys, version: str | None
     if stage_order is not None:
         stage = latest_per_key(stage, keys, stage_order)
     both = target.withColumn("_side", F.lit(0)).unionByName(stage.withColumn("_side", F.lit(1)))
+    # A null key never equals anything, so such rows match nothing and are kept as they are.
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
     order = ([F.col(version).desc_nulls_last()] if version else []) + [F.col("_side").desc()]
-    return latest_per_key(both, keys, order).select(*cols)
+    merged = latest_per_key(both.filter(~null_key), keys, order)
+    return merged.unionByName(both.filter(null_key)).select(*cols)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys) -> DataFrame:

@@ -105,3 +105,10 @@ def test_reconcile_flags_missing_keys(spark):
     snap = spark.createDataFrame([("US", 2, 1, "x"), ("US", 7, 1, "ignored")], SCHEMA)
     got = {(r["tenant"], r["id"]): r["is_deleted"] for r in reconcile_deletes(target, snap, KEY).collect()}
     assert got == {("US", 1): True, ("US", 2): False, ("CANADA", 2): True}
+
+
+def test_null_keys_never_match(spark):
+    t = spark.createDataFrame([("US", None, 1, "t-null"), ("US", 1, 1, "t1")], SCHEMA)
+    s = spark.createDataFrame([("US", None, 2, "s-null"), ("US", 1, 2, "s1")], SCHEMA)
+    got = {tuple(r) for r in merge_upsert(t, s, KEY, version="v").collect()}
+    assert got == {("US", None, 1, "t-null"), ("US", None, 2, "s-null"), ("US", 1, 2, "s1")}

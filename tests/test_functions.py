@@ -65,3 +65,32 @@ def test_default_field_keeps_null_struct(spark):
 def test_load_mode_and_labels(spark):
     assert _one(spark, fx.load_mode, ["FULL", "full", None, "INCR"]) == ["FULL", "INCR", "INCR", "INCR"]
     assert _one(spark, fx.tenant_label, ["US", "CANADA", "3", "9"]) == ["US", "Canada", "US,Canada", None]
+
+
+def test_delta_filter_keeps_both_ends(spark):
+    import datetime as dt
+
+    from sluice.operators.extract import delta_filter
+
+    rows = [(dt.datetime(2024, 3, 1),), (dt.datetime(2024, 4, 1),), (dt.datetime(2024, 4, 1, 0, 0, 1),), (None,)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    got = [r[0] for r in delta_filter(df, "t", "2024-03-01 00:00:00", "2024-04-01 00:00:00").collect()]
+    assert sorted(got) == [dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)]
+
+
+def test_log_summaries_windows(spark):
+    from sluice.plans.ledger import log_summaries
+
+    # Made-up task log lines for the test.
+    lines = [
+        ("a.log", 1, "INFO start"), ("a.log", 2, "ERROR one:, 'x'"), ("a.log", 3, "ERROR two\\nmore"),
+        ("a.log", 4, "INFO after"), ("a.log", 5, "ERROR last"),
+        ("b.log", 1, "INFO fine"), ("b.log", 2, "WARNING mentions ERROR"),
+        ("c.log", 1, "INFO nothing"),
+    ]
+    df = spark.createDataFrame(lines, "log_path string, line_no int, line string")
+    got = {r["log_path"]: (r["windows"], r["summary"]) for r in log_summaries(df).collect()}
+    assert got == {
+        "a.log": (3, "[[ERROR one. x, ERROR twomore, INFO after], [ERROR twomore, INFO after, ERROR last], [ERROR last]]"),
+        "b.log": (1, "[[WARNING mentions ERROR]]"),
+    }

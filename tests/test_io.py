@@ -182,3 +182,28 @@ def test_entity_streams_and_pull_union(spark):
     a = spark.createDataFrame([(1, "deleted")], "id bigint, pull_status string")
     assert union_pulls(a, None).count() == 1
     assert union_pulls(a, a).count() == 2
+
+
+def test_http_page_error_response_raises(monkeypatch):
+    import io
+
+    from sluice.sources import rest
+
+    class Reply(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    seen = {}
+
+    def fake_urlopen(url, timeout):
+        seen["url"] = url
+        # Made-up API error reply for the test.
+        return Reply(json.dumps({"success": False, "error": "unauthorized"}).encode())
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", fake_urlopen)
+    with pytest.raises(rest.PageError):
+        rest.http_page("https://crm.example/api/deals", {"start": 0, "limit": 500, "api_token": "t0k"})
+    assert "start=0" in seen["url"] and "limit=500" in seen["url"]
