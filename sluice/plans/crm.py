@@ -123,10 +123,10 @@ def run_snapshot(spark: SparkSession, entity: Entity, pulled: DataFrame, target:
     elif mode != "replace":
         raise ValueError(f"unknown mode {mode!r}")
     staged = warehouse.stage(spark, snapshot(entity, pulled), new_location(spark, f"stage-{entity.name}"))
-    counts = staged.groupBy("tenant", "slice").agg(F.count(F.lit(1)).alias("staged_rows"))
-    counts = warehouse.stage(spark, counts, new_location(spark, f"counts-{entity.name}"))
-    # Bounded by tenants x slices: a handful of rows.
-    present = {(r["tenant"], r["slice"]) for r in counts.collect()}
+    # One row per tenant and slice present: a handful of rows, kept for the run report.
+    rows = staged.groupBy("tenant", "slice").agg(F.count(F.lit(1)).alias("staged_rows")).collect()
+    counts = spark.createDataFrame(rows, "tenant string, slice string, staged_rows bigint")
+    present = {(r["tenant"], r["slice"]) for r in rows}
     if mode == "replace":
         warehouse.replace_partitions(spark, staged, target, ("tenant", "slice"),
                                      _owned_partitions(entity, tenants, present), present)
