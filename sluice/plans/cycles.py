@@ -88,29 +88,49 @@ def run_full_load(spark: SparkSession, landed_rows: DataFrame, batch, target: st
     return target
 
 
-def record_failure(spark: SparkSession, ledger_root: str, batch_id: int, batch_name: str, job_name: str,
+def job_event(spark: SparkSession, job_id, batch_id: int, batch_name: str, job_name: str, status: str,
+              source: str | None = None, target: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """One job status event (try 1) for the ledger."""
+    return spark.range(1).select(
+        F.lit(job_id).cast("bigint").alias("job_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(batch_name).alias("batch_name"), F.lit(job_name).alias("job_name"), F.lit(source).cast("string").alias("job_source"),
+        F.lit(target).cast("string").alias("job_target"), F.lit(batch_name.split("_")[0]).alias("job_type"),
+        F.lit(job_name).alias("task_id"), F.lit(1).alias("try_number"), F.lit(status).alias("job_status"),
+        _ts(as_of).alias("event_time"),
+    )
+
+
+def record_failure(spark: SparkSession, ledger_root: str, job_id, batch_id: int, batch_name: str, job_name: str,
                    message: str, as_of: str = AS_OF) -> None:
     """Record a failed step: a FAILED job event, the batch set to FAILED with an end time, and an
     error-log row with the cleaned message."""
     from sluice import functions as fx
 
+    append_events(job_event(spark, job_id, batch_id, batch_name, job_name, "FAILED", as_of=as_of), ledger_root, "job_events")
     one = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-    job = spark.range(1).select(
-        F.lit(None).cast("bigint").alias("job_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(batch_name).alias("batch_name"), F.lit(job_name).alias("job_name"), F.lit(None).cast("string").alias("job_source"),
-        F.lit(None).cast("string").alias("job_target"), F.lit(batch_name.split("_")[0]).alias("job_type"),
-        F.lit(job_name).alias("task_id"), F.lit(1).alias("try_number"), F.lit("FAILED").alias("job_status"),
-        _ts(as_of).alias("event_time"),
-    )
-    append_events(job, ledger_root, "job_events")
     append_events(batch_events_for(one, batch_name, "FAILED", "INCR", as_of), ledger_root)
     errors = spark.range(1).select(
-        F.lit(None).cast("bigint").alias("job_id"), F.lit(1).alias("try_number"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(job_id).cast("bigint").alias("job_id"), F.lit(1).alias("try_number"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(job_name).alias("job_name"), fx.clean_message(F.lit(message)).alias("job_log_summary"),
     )
     errors.write.mode("append").parquet(os.path.join(ledger_root, "job_errors"))
 
 
+def run_job(spark: SparkSession, ledger_root: str, job_id: int, batch_id: int, batch_name: str, job_name: str,
+            work, source: str | None = None, target: str | None = None, as_of: str = AS_OF):
+    """Run ``work()`` as a ledger job: RUNNING first, then COMPLETED, or FAILED with an error row."""
+    append_events(job_event(spark, job_id, batch_id, batch_name, job_name, "RUNNING", source, target, as_of),
+                  ledger_root, "job_events")
+    try:
+        result = work()
+    except Exception as exc:
+        record_failure(spark, ledger_root, job_id, batch_id, batch_name, job_name, str(exc), as_of)
+        raise
+    append_events(job_event(spark, job_id, batch_id, batch_name, job_name, "COMPLETED", source, target, as_of),
+                  ledger_root, "job_events")
+    return result
+
+
 def land_extract(extract: DataFrame, landing_root: str, table: str, batch_id: int) -> str:
     """Write an extract's chunks as headered CSV, one folder per chunk file
     (``<TABLE>_UCM<batch>_<chunk>.csv``), each holding its data rows and its sentinel."""
@@ -152,24 +172,28 @@ def run_daily_cycle(spark: SparkSession, base_dir: str, root: str, as_of: str =
     # Bulk tables are extracted in chunks of their configured size; a regular one in one chunk.
     m = plan.filter(F.col("table_name") == erp.COMBOS).agg(F.min(F.col("hi") - F.col("lo"))).first()[0]
     chunk = int(m) if m else 2 ** 62
-    try:
+    # A single writer assigns job ids after the greatest one in the ledger.
+    jobs_seen = read_table(spark, base_dir, "job_events").unionByName(read_events(spark, ledger_root, "job_events"))
+    next_job = (jobs_seen.agg(F.max("job_id")).first()[0] or 0) + 1
+    landing = os.path.join(root, "landing")
+
+    def extract_step():
         extract = erp.chunked_extract(combos, "code_combination_id", "last_update_date", str(start), str(end), chunk,
                                       as_of, new_location(spark, "extract-stage"))
-        land_extract(extract, os.path.join(root, "landing"), erp.COMBOS, batch_id)
-    except Exception as exc:
-        record_failure(spark, ledger_root, batch_id, "EXTRACT_INCR", "extract_code_combinations", str(exc), as_of)
-        raise
+        return land_extract(extract, landing, erp.COMBOS, batch_id)
+
+    run_job(spark, ledger_root, next_job, batch_id, "EXTRACT_INCR", "extract_code_combinations", extract_step,
+            "ERP.CODE_COMBINATIONS", landing, as_of)
     one = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
     append_events(batch_events_for(one, "EXTRACT_INCR", "COMPLETED", "INCR", as_of), ledger_root)
 
     events = base_events.unionByName(read_events(spark, ledger_root))
     append_events(ledger.new_load_events(events, as_of).filter(F.col("batch_id") == batch_id), ledger_root)
-    try:
-        run_incremental_load(spark, read_table(spark, base_dir, "aging_lines_landed"), target, ledger_root, as_of=as_of)
-    except Exception as exc:
-        # The watermark does not move after a failed load.
-        record_failure(spark, ledger_root, batch_id, "LOAD_INCR", "load_aging_period_lines", str(exc), as_of)
-        raise
+    # A failed load raises here, so the watermark below is never moved after it.
+    run_job(spark, ledger_root, next_job + 1, batch_id, "LOAD_INCR", "load_aging_period_lines",
+            lambda: run_incremental_load(spark, read_table(spark, base_dir, "aging_lines_landed"), target, ledger_root,
+                                         as_of=as_of),
+            "landing/AGING_PERIOD_LINES", "ODS_INCR.AGING_PERIOD_LINES", as_of)
 
     batches = ledger.batch_state(base_events.unionByName(read_events(spark, ledger_root)))
     new_params = ledger.advanced_params(raw_params, batches, params, load_ok=True)

@@ -73,3 +73,13 @@ def test_watermark_stays_after_failed_load(spark):
     assert sorted(kept.collect()) == sorted(raw.collect())
     moved = ledger.advanced_params(raw, batches, typed_params(raw), load_ok=True)
     assert sorted(moved.collect()) != sorted(raw.collect())
+
+
+def test_daily_cycle_records_jobs(spark, tmp_path):
+    root = str(tmp_path / "erp")
+    cycles.run_daily_cycle(spark, data_dir("sf0.001"), root)
+    jobs = cycles.read_events(spark, os.path.join(root, "ledger"), "job_events")
+    got = sorted((r["job_name"], r["job_status"]) for r in jobs.collect())
+    assert got == [("extract_code_combinations", "COMPLETED"), ("extract_code_combinations", "RUNNING"),
+                   ("load_aging_period_lines", "COMPLETED"), ("load_aging_period_lines", "RUNNING")]
+    assert len({r["job_id"] for r in jobs.collect()}) == 2
