@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice import functions as fx
 from sluice.operators import dedup
+from sluice.operators.joins import salted_join
 from sluice.plans.crm import (
     KEY, _sql_order, _sql_unwrap, conform, current, current_conformed, pulls, snapshot_order,
 )
@@ -141,15 +142,24 @@ def unwrap_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def stale_rows(df: DataFrame, keys) -> DataFrame:
     """Per tenant: rows that arrived after a strictly newer version of their key had been fetched.
 
-    Rows are first combined per (key, fetched_at, update_time); the running maximum of earlier
-    fetches is taken over one row per (key, fetched_at), so the window never sees raw repeats.
+    The running maximum of earlier fetches is computed in two levels so no window holds more than
+    one key's fetches of one day: rows are first combined per (key, fetched_at, update_time);
+    within each (key, fetch day) a window gives the maximum over that day's earlier fetches, and
+    across days a window over one row per (key, day) gives the maximum of all earlier days.
+    A record delivered very often therefore spreads over as many tasks as it has fetch days.
     """
     keys = list(keys)
     level1 = df.groupBy(*keys, "fetched_at", "update_time").agg(F.count(F.lit(1)).alias("n"))
-    level2 = level1.groupBy(*keys, "fetched_at").agg(F.max("update_time").alias("mx"))
-    w = Window.partitionBy(*keys).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
-    level2 = level2.withColumn("prior_max", F.max("mx").over(w)).drop("mx")
-    joined = level1.join(level2, keys + ["fetched_at"])
+    level1 = level1.withColumn("day", F.to_date("fetched_at"))
+    per_fetch = level1.groupBy(*keys, "day", "fetched_at").agg(F.max("update_time").alias("mx"))
+    in_day = Window.partitionBy(*keys, "day").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_fetch = per_fetch.withColumn("day_prior", F.max("mx").over(in_day))
+    per_day = per_fetch.groupBy(*keys, "day").agg(F.max("mx").alias("day_max"))
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("days_prior", F.max("day_max").over(before)).drop("day_max")
+    prior = per_fetch.join(per_day, keys + ["day"]).select(
+        *keys, "fetched_at", F.greatest("day_prior", "days_prior").alias("prior_max"))
+    joined = level1.join(prior, keys + ["fetched_at"])
     stale = F.coalesce(F.col("update_time") < F.col("prior_max"), F.lit(False))
     return joined.groupBy("tenant").agg(
         F.sum(F.when(stale, F.col("n")).otherwise(0)).alias("stale_rows"), F.sum("n").alias("total_rows")
@@ -217,10 +227,16 @@ def deal_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct deal version with its validity interval (type-2 history)."""
     raw = pulls(spark, base_dir, DEALS).filter(F.col("update_time").isNotNull())
     order = dedup.newest_first("fetched_at", ("page_start", "page_pos"), ("slice", "pull_status"))
-    versions = dedup.latest_per_key(raw, ["tenant", "id", "update_time"], order)
-    w = Window.partitionBy("tenant", "id").orderBy("update_time")
-    nxt = F.lead("update_time").over(w)
-    return versions.select(
+    versions = dedup.latest_per_key(raw, ["tenant", "id", "update_time"], order).withColumn(
+        "day", F.to_date("update_time"))
+    # The next version is looked up in two levels, so no window holds more than one deal's
+    # versions of one day: within the day, else the first version of the deal's next day.
+    in_day = F.lead("update_time").over(Window.partitionBy("tenant", "id", "day").orderBy("update_time"))
+    firsts = versions.groupBy("tenant", "id", "day").agg(F.min("update_time").alias("first"))
+    next_day = firsts.withColumn("next_first", F.lead("first").over(Window.partitionBy("tenant", "id").orderBy("day")))
+    joined = versions.withColumn("in_day", in_day).join(next_day.drop("first"), ["tenant", "id", "day"])
+    nxt = F.coalesce(F.col("in_day"), F.col("next_first"))
+    return joined.select(
         "tenant", "id", F.col("update_time").alias("valid_from"), nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"), "status", "stage_id", "value",
     )
@@ -277,7 +293,8 @@ def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
     def refs(df, source, field, kind, keys):
         r = df.select(F.lit(source).alias("source_entity"), "tenant", "id", F.lit(kind).alias("ref_kind"),
                       fx.unwrap_ref(field).alias("ref_id")).filter(F.col("ref_id").isNotNull())
-        return r.join(keys, ["tenant", "ref_id"], "left_anti")
+        # One organization can be referenced by a large share of all deals: salt the anti-join.
+        return salted_join(r, keys, ["tenant", "ref_id"], "left_anti", spread_by=["tenant", "id"])
 
     return _union([
         refs(deals, "deals", "org_id", "org", org_keys),

@@ -112,3 +112,16 @@ def test_null_keys_never_match(spark):
     s = spark.createDataFrame([("US", None, 2, "s-null"), ("US", 1, 2, "s1")], SCHEMA)
     got = {tuple(r) for r in merge_upsert(t, s, KEY, version="v").collect()}
     assert got == {("US", None, 1, "t-null"), ("US", None, 2, "s-null"), ("US", 1, 2, "s1")}
+
+
+def test_salted_join_equals_plain_join_under_a_hot_key(spark):
+    from sluice.operators.joins import salted_join
+
+    # A third of the rows share one key.
+    rows = [("US", i, 1 if i % 3 == 0 else i % 50) for i in range(600)]
+    big = spark.createDataFrame(rows, "tenant string, id bigint, ref bigint")
+    keys = spark.createDataFrame([("US", r) for r in range(0, 50, 2)], "tenant string, ref bigint")
+    for how in ("left_semi", "left_anti"):
+        plain = sorted(big.join(keys, ["tenant", "ref"], how).collect())
+        salted = sorted(salted_join(big, keys, ["tenant", "ref"], how, spread_by="id", salts=7).collect())
+        assert salted == plain
