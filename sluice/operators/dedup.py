@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.joins import salted_join
+
 
 def latest_per_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     """Keep the first row of each key under ``order`` (a total order makes the pick deterministic).
@@ -56,6 +58,8 @@ def delete_oldest_versions(df: DataFrame, keys, version: str = "update_time") ->
         F.count_distinct(F.col(version)).alias("_d"),
         F.max(version).alias("_max"),
     )
-    joined = df.join(stats, on=list(keys), how="inner")
+    # One key may hold a large share of the rows: the join back to its statistics is salted.
+    spread = [c for c in df.columns if c not in keys] or list(keys)
+    joined = salted_join(df, stats, list(keys), "inner", spread_by=spread)
     keep = F.col(version).isNull() | ((F.col("_d") == F.col("_n")) & (F.col(version) == F.col("_max")))
     return joined.filter(keep).select(*df.columns)
