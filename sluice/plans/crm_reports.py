@@ -17,7 +17,7 @@ from sluice import functions as fx
 from sluice.operators import dedup
 from sluice.operators.joins import salted_join
 from sluice.plans.crm import (
-    KEY, _sql_order, _sql_unwrap, conform, current, current_conformed, pulls, snapshot_order,
+    KEY, _sql_order, _sql_unwrap, current, current_conformed, pulls,
 )
 from sluice.schemas import DEALS, ENTITIES, ORGANIZATIONS, PERSONS, PRODUCTS
 

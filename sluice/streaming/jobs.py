@@ -19,7 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice import functions as fx
 from sluice.operators.dedup import latest_per_key
 from sluice.plans import erp, ledger
 from sluice.plans.crm import conform, snapshot_order

@@ -1,21 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same test tables."""
+"""Shared fixtures: one local Spark session for all tests, and a scratch folder."""
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(DATA_ROOT, sf)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -41,12 +33,3 @@ def spark():
 def scratch_dir():
     return tempfile.mkdtemp(prefix="sluice-scratch-")
 
-
-def duck(base_dir: str):
-    """A DuckDB connection with one view per parquet table in ``base_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

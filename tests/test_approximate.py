@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import data_dir, duck
+from tables import data_dir, duck
 from sluice.plans import crm_reports
 
 CURRENT_OPEN = (

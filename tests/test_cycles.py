@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from sluice.plans import crm, cycles, erp, ledger
 from sluice.plans.config import typed_params
 from sluice.schemas import AGING_LINE_NAMES

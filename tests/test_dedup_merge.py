@@ -3,9 +3,6 @@ null versions, ties, repeats, a key in two tenants)."""
 
 from __future__ import annotations
 
-import datetime as dt
-import itertools
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -8,7 +8,7 @@ import math
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from sluice.operators.extract import delta_filter
 from sluice.plans import crm, crm_reports, scoring
 from sluice.schemas import DEALS

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import data_dir, duck
+from tables import data_dir, duck
 from sluice.plans import config, crm, crm_reports, erp, ledger, staging, transforms
 
 JSON_COLS = {"prices", "owner_id"}
