@@ -54,3 +54,15 @@ def test_win_model_is_calibrated_on_held_out_deals(spark):
     constant = -(base * math.log(base) + (1 - base) * math.log(1 - base))
     assert abs(stats["mean_p"] - base) < 0.05
     assert stats["loss"] < constant + 0.02
+
+
+def test_numbering_windows_data_rows_by_bucket(spark):
+    from sluice.operators.extract import number_rows
+
+    df = spark.range(0, 20000).select((F.col("id") * 3).alias("k"))
+    plan = _plan(number_rows(df, "k", buckets=8))
+    windows = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert windows and all("_bucket" in line for line in windows)
+    single = [line for line in plan.splitlines() if "SinglePartition" in line]
+    # Only the per-bucket counts (one row per bucket) pass through a single partition.
+    assert len(single) <= 1
