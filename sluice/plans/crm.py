@@ -10,6 +10,7 @@ replaced.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -277,16 +278,19 @@ def run_crm_sync(spark: SparkSession, base_dir: str, warehouse_root: str, reques
     enabled = enabled_feed_pairs(spark, base_dir)
     wanted = enabled if requested is None else [tuple(p) for p in requested]
     require_feeds(enabled, wanted)
-    reports = []
-    for name, entity in ENTITIES.items():
-        tenants = tuple(t for e, t in wanted if e == name)
-        if not tenants:
-            continue
+    def run_entity(name: str, entity: Entity, tenants: tuple) -> DataFrame:
         table = os.path.join(warehouse_root, name)
         counts = run_snapshot(spark, entity, pulls(spark, base_dir, entity), table, tenants)
-        reports.append(feed_counts(entity, counts))
         if entity is PRODUCTS:
             run_product_split(spark, table, os.path.join(warehouse_root, "products_split"), tenants)
+        return feed_counts(entity, counts)
+
+    todo = [(name, entity, tuple(t for e, t in wanted if e == name)) for name, entity in ENTITIES.items()]
+    todo = [job for job in todo if job[2]]
+    # The entity jobs touch separate tables, so they are submitted together and Spark runs
+    # their stages side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        reports = list(pool.map(lambda job: run_entity(*job), todo))
     if not reports:
         return spark.createDataFrame([], "entity string, tenant_label string, slice string, staged_rows bigint")
     out = reports[0]
