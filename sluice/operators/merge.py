@@ -74,3 +74,21 @@ def rebuild_window(target: DataFrame, fresh: DataFrame, col: str, start, end) ->
     inside = F.col(col).between(start, end)
     keep = target.filter(~inside | F.col(col).isNull())
     return keep.unionByName(fresh.filter(inside).select(*target.columns))
+
+
+def merge_bucketed(target: DataFrame, stage: DataFrame, key: str, version: str) -> DataFrame:
+    """Versioned upsert of a one-row-per-key ``stage`` into a target stored bucketed by ``key``.
+
+    A full outer join on the key: the target side is read bucket by bucket with no shuffle, and
+    only the stage is shuffled to the target's buckets. Per key the stage row wins unless its
+    version is older than the target's (null is older than any value; ties go to the stage), and
+    the whole row is taken from the winning side.
+    """
+    cols = target.columns
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols])
+    s = stage.select(*[F.col(c).alias(f"s_{c}") for c in cols])
+    joined = t.join(s, F.col(f"t_{key}") == F.col(f"s_{key}"), "full_outer")
+    sv, tv = F.col(f"s_{version}"), F.col(f"t_{version}")
+    stage_older = (sv.isNull() & tv.isNotNull()) | F.coalesce(sv < tv, F.lit(False))
+    take_stage = F.col(f"s_{key}").isNotNull() & (F.col(f"t_{key}").isNull() | ~stage_older)
+    return joined.select(*[F.when(take_stage, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in cols])

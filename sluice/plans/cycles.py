@@ -17,7 +17,8 @@ from sluice.plans import erp, ledger
 from sluice.plans.config import typed_params
 from sluice.schemas import AGING_LINE_NAMES, BATCH_EVENTS, JOB_EVENTS, ddl
 from sluice.session import new_location
-from sluice.sources import fs
+from sluice.operators.merge import merge_bucketed
+from sluice.sources import fs, warehouse
 from sluice.sources.tables import read_table
 
 AS_OF = ledger.AS_OF
@@ -54,18 +55,36 @@ def batch_events_for(batches: DataFrame, batch_name: str, status: str, load_type
     )
 
 
+TARGET_BUCKETS = 16
+
+
+def write_bucketed(df: DataFrame, location: str, key: str, buckets: int = TARGET_BUCKETS) -> str:
+    """Write a target as a table bucketed and sorted by ``key`` at ``location``; later merges read it
+    bucket by bucket without shuffling it. Returns the catalog name."""
+    name = warehouse.table_name(location)
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", location).mode("errorifexists").saveAsTable(name)
+    return name
+
+
 def run_incremental_load(spark: SparkSession, landed_rows: DataFrame, target: str, ledger_root: str,
                          previous: str | None = None, as_of: str = AS_OF) -> str:
-    """INCR load: merge every landed data row into the target (the table at ``previous``, or an
-    empty one) and write the result to ``target``. Sentinels never reach the target; the merge
-    keeps the greatest version per line id, so a rerun of the same files changes nothing.
+    """INCR load: merge every landed data row into the target (the table written at ``previous``,
+    or an empty one) and write the result to ``target``. Sentinels never reach the target; the
+    merge keeps the greatest version per line id, so a rerun of the same files changes nothing.
+    Targets are bucketed by line id, so a load shuffles only the staged rows.
     """
     staged = erp.staged_lines(landed_rows)
     batches = staged.select("batch_id")
     append_events(batch_events_for(batches, "LOAD_INCR", "RUNNING", "INCR", as_of), ledger_root)
     try:
-        current = spark.read.parquet(previous) if previous else None
-        erp.merged_lines(staged, current).write.mode("errorifexists").parquet(target)
+        stage = erp.merged_lines(staged)
+        if previous:
+            try:
+                current = spark.table(warehouse.table_name(previous))
+            except AnalysisException:  # written by another session: same rows, bucket layout unknown here
+                current = spark.read.parquet(previous)
+            stage = merge_bucketed(current.select(*AGING_LINE_NAMES), stage, erp.LINE_KEY, "last_update_date")
+        write_bucketed(stage, target, erp.LINE_KEY)
     except Exception:
         append_events(batch_events_for(batches, "LOAD_INCR", "FAILED", "INCR", as_of), ledger_root)
         raise

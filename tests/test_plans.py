@@ -66,3 +66,17 @@ def test_numbering_windows_data_rows_by_bucket(spark):
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     # Only the per-bucket counts (one row per bucket) pass through a single partition.
     assert len(single) <= 1
+
+
+def test_bucketed_merge_does_not_shuffle_the_target(spark, tmp_path):
+    from sluice.operators.merge import merge_bucketed
+    from sluice.plans.cycles import write_bucketed
+
+    target = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"), F.lit("t").alias("tag"))
+    name = write_bucketed(target, str(tmp_path / "target"), "k", buckets=8)
+    stage = spark.createDataFrame([(1, 9, "new"), (2, 0, "older"), (9999, 1, "insert")], "k bigint, v bigint, tag string")
+    merged = merge_bucketed(spark.table(name), stage, "k", "v")
+    plan = _plan(merged)
+    assert plan.count("Exchange") == 1  # the stage only
+    got = {r["k"]: (r["v"], r["tag"]) for r in merged.filter(F.col("k").isin(1, 2, 3, 9999)).collect()}
+    assert got == {1: (9, "new"), 2: (2, "t"), 3: (3, "t"), 9999: (1, "insert")}
