@@ -56,12 +56,27 @@ def apply_to_buckets(rows: DataFrame, target: str, staging: str, batch_id: int,
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> None:
-    """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+                  output_mode: str = "append", state_partitions: int | None = None) -> None:
+    """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``).
+
+    ``state_partitions`` sets the number of state-store partitions of a stateful stream; Spark
+    fixes it at the checkpoint's first run, so it should be sized to the state, not to a cluster
+    that may change. The session's own setting is restored afterwards.
+    """
+    spark = stream.sparkSession
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    if state_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        q = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def upsert_stream(stream: DataFrame, keys, order_fn: Callable[[], list[Column]], target: str, work: str,
@@ -151,7 +166,8 @@ def stream_upsert_aging_lines(spark: SparkSession, landing_dir: str, work: str,
 # ---------------------------------------------------------------------------------------------
 # Ledger and log monitors
 
-def stream_batch_status(spark: SparkSession, source_dir: str, schema: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_batch_status(spark: SparkSession, source_dir: str, schema: str, work: str, files_per_batch: int = 1,
+                        state_partitions: int | None = None) -> DataFrame:
     """Maintain every batch's current state from the status-event stream.
 
     Repeated events are dropped by a streaming de-duplication, the state per batch is a streaming
@@ -181,11 +197,12 @@ def stream_batch_status(spark: SparkSession, source_dir: str, schema: str, work:
         apply_to_buckets(batch.withColumn("_seen", F.lit(batch_id)), target, staging, batch_id,
                          ["batch_id", "batch_name"], [F.col("_seen").desc()])
 
-    run_available(state, handle, os.path.join(work, "checkpoint"), "update")
+    run_available(state, handle, os.path.join(work, "checkpoint"), "update", state_partitions)
     return spark.read.parquet(target).select(*ledger.BATCH_STATUS_COLUMNS)
 
 
-def stream_error_context(spark: SparkSession, source_dir: str, schema: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_error_context(spark: SparkSession, source_dir: str, schema: str, work: str, files_per_batch: int = 1,
+                         state_partitions: int | None = None) -> DataFrame:
     """Error summaries per log file from log lines arriving in any order and any micro-batches.
 
     The lines of each file are collected in the checkpointed state store (a streaming
@@ -202,7 +219,7 @@ def stream_error_context(spark: SparkSession, source_dir: str, schema: str, work
         summaries = ledger.log_summaries(flat).withColumn("_seen", F.lit(batch_id))
         apply_to_buckets(summaries, target, staging, batch_id, ["log_path"], [F.col("_seen").desc()])
 
-    run_available(per_file, handle, os.path.join(work, "checkpoint"), "update")
+    run_available(per_file, handle, os.path.join(work, "checkpoint"), "update", state_partitions)
     if not fs.exists(spark, target):
         return spark.createDataFrame([], "log_path string, windows bigint, summary string")
     return spark.read.parquet(target).select("log_path", "windows", "summary")
