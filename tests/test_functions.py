@@ -94,3 +94,23 @@ def test_log_summaries_windows(spark):
         "a.log": (3, "[[ERROR one. x, ERROR twomore, INFO after], [ERROR twomore, INFO after, ERROR last], [ERROR last]]"),
         "b.log": (1, "[[WARNING mentions ERROR]]"),
     }
+
+
+def test_typed_params_edge_cases(spark):
+    from sluice.plans.config import typed_params
+
+    # Made-up parameter rows: padded numbers, lower-case mode, two date styles, repeats.
+    rows = [
+        ("A", "LOAD_TYPE", "full"), ("A", "PRUNE_DAYS", " 3"), ("A", "NO_OF_FILES", "10"), ("A", "NO_OF_FILES", "12"),
+        ("A", "SRC_EXTRACT_START_DATE", "2023-01-01 00:00:00"), ("A", "CHUNK_ROWS", None),
+        ("B", "LOAD_TYPE", "FULL"), ("B", "LOAD_TYPE", "FULL"), ("B", "SRC_EXTRACT_START_DATE", "01-01-2020"),
+        ("B", "NO_OF_ROWS", "3.5"), ("B", "SOURCE_APP_ID", "41"),
+        ("C", "SRC_EXTRACT_START_DATE", "2022-06-30"),
+    ]
+    df = spark.createDataFrame(rows, "track string, parameter_name string, value string")
+    got = {r["track"]: r.asDict() for r in typed_params(df).collect()}
+    assert got["A"]["load_type"] == "INCR" and got["A"]["prune_days"] == 3 and got["A"]["no_of_files"] is None
+    assert str(got["A"]["src_extract_start"]) == "2023-01-01 00:00:00" and got["A"]["chunk_rows"] is None
+    assert got["B"]["load_type"] == "FULL" and got["B"]["src_extract_start"] is None
+    assert got["B"]["no_of_rows"] is None and got["B"]["source_app_id"] == 41
+    assert got["C"]["load_type"] == "INCR" and str(got["C"]["src_extract_start"]) == "2022-06-30 00:00:00"
