@@ -31,7 +31,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SIZE = 500
-RECORD_SCHEMA = "tenant string, slice string, pull_status string, fetched_at timestamp_ntz, page_start bigint, page_pos int, record string"
+RECORD_SCHEMA = (
+    "stream string, tenant string, slice string, pull_status string, fetched_at timestamp_ntz, page_start bigint, "
+    "page_pos int, record string"
+)
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -96,12 +99,18 @@ class CrmPagesReader(DataSourceReader):
         while True:
             start = (partition.reader + j * partition.readers) * self.limit
             page = self._page(stream, start)
+            if page is not None and page.get("data") is None:
+                # A null page ends the whole stream: leave a marker so that records other readers
+                # fetched from later pages are dropped too.
+                yield (stream["name"], stream.get("tenant"), stream.get("slice"), stream.get("status"), fetched, start,
+                       -1, None)
+                return
             data = None if page is None else page.get("data")
-            if not data:  # null data or an empty page ends the stream
+            if not data:  # past the last page
                 return
             for pos, record in enumerate(data):
-                yield (stream.get("tenant"), stream.get("slice"), stream.get("status"), fetched, start, pos,
-                       json.dumps(record))
+                yield (stream["name"], stream.get("tenant"), stream.get("slice"), stream.get("status"), fetched, start,
+                       pos, json.dumps(record))
             more = ((page.get("additional_data") or {}).get("pagination") or {}).get("more_items_in_collection")
             if not more:
                 return
@@ -147,6 +156,9 @@ def rest_paged_scan(spark: SparkSession, record_schema: str, streams: list[dict]
     spark.dataSource.register(CrmPagesDataSource)
     opts = {"streams": json.dumps(streams), "readers": str(readers), **{k: str(v) for k, v in options.items()}}
     raw = spark.read.format("crm_pages").options(**opts).load()
+    ends = raw.filter(F.col("record").isNull()).groupBy("stream").agg(F.min("page_start").alias("end"))
+    raw = raw.filter(F.col("record").isNotNull()).join(ends, "stream", "left").filter(
+        F.col("end").isNull() | (F.col("page_start") < F.col("end")))
     parsed = F.from_json("record", record_schema, {"timestampNTZFormat": TIMESTAMP_TEXT, "mode": "PERMISSIVE"})
     return raw.select("tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", parsed.alias("r")).select(
         "tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", "r.*")

@@ -103,12 +103,13 @@ def test_paged_scan_reads_every_record_once(spark, scratch_dir, n, readers):
     assert all(r["page_start"] % 5 == 0 and r["tenant"] == "US" for r in got)
 
 
-def test_paged_scan_stops_at_null_page(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "pages-null")
-    records = [{"id": i} for i in range(12)]
+@pytest.mark.parametrize("readers", [1, 3])
+def test_paged_scan_stops_at_null_page(spark, scratch_dir, readers):
+    root = os.path.join(scratch_dir, f"pages-null-{readers}")
+    records = [{"id": i} for i in range(17)]
     _write_pages(root, "s1", records, limit=5, null_at=1)
     streams = [{"name": "s1", "tenant": "US"}]
-    got = rest_paged_scan(spark, "id bigint", streams, readers=1, transport="files", root=root, limit=5).collect()
+    got = rest_paged_scan(spark, "id bigint", streams, readers=readers, transport="files", root=root, limit=5).collect()
     assert sorted(r["id"] for r in got) == list(range(5))
 
 
