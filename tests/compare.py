@@ -20,7 +20,7 @@ def _norm(v, json_col=False, ndigits=6):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v.to_integral_value() or True else v
+        return str(v.normalize())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
