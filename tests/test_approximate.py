@@ -62,3 +62,8 @@ def test_audit_sample_is_reproducible_and_sized(spark):
     k = a.count()
     sd = math.sqrt(current * 0.01 * 0.99)
     assert abs(k - 0.01 * current) <= 4 * sd
+    exact = {(t, i): (st, v) for t, i, st, v in duck(base).execute(
+        "SELECT tenant, id, status, value FROM (SELECT *, row_number() OVER (PARTITION BY tenant, id ORDER BY "
+        "update_time DESC NULLS LAST, fetched_at DESC, page_start DESC, page_pos DESC, slice, pull_status) AS rn "
+        "FROM deal_pulls) WHERE rn = 1").fetchall()}
+    assert all(exact[(r["tenant"], r["id"])] == (r["status"], r["value"]) for r in a.collect())
