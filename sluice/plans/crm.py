@@ -20,7 +20,7 @@ from sluice.operators.dedup import latest_per_key, newest_first
 from sluice.operators.merge import merge_upsert, new_rows
 from sluice.schemas import DEALS, ENTITIES, ORGANIZATIONS, PERSONS, PRODUCTS, Entity
 from sluice.session import new_location
-from sluice.sources import warehouse
+from sluice.sources import fs, warehouse
 from sluice.sources.tables import read_table
 
 KEY = ["tenant", "slice", "id"]
@@ -114,7 +114,8 @@ def run_snapshot(spark: SparkSession, entity: Entity, pulled: DataFrame, target:
 
     ``replace`` (the default) rebuilds every tenant/slice partition of the named tenants, also
     those that get no rows. ``append_new`` keeps the table and appends only records whose key
-    is not there yet, deduplicated. In both modes the new rows are fully staged first.
+    is not there yet, deduplicated. When a table already exists the new rows are fully staged
+    before any of it changes; a first load writes the new table directly.
     """
     tenants = tuple(tenants)
     pulled = pulled.filter(F.col("tenant").isin(*tenants))
@@ -123,6 +124,12 @@ def run_snapshot(spark: SparkSession, entity: Entity, pulled: DataFrame, target:
         pulled = new_rows(pulled, existing, KEY)
     elif mode != "replace":
         raise ValueError(f"unknown mode {mode!r}")
+    if mode == "replace" and not fs.exists(spark, target):
+        # A first load replaces nothing, so the snapshot goes straight into the new table.
+        warehouse.append_rows(spark, snapshot(entity, pulled), target, ("tenant", "slice"))
+        written = warehouse.read_table(spark, target, ["tenant", "slice"])
+        rows = written.groupBy("tenant", "slice").agg(F.count(F.lit(1)).alias("staged_rows")).collect()
+        return spark.createDataFrame(rows, "tenant string, slice string, staged_rows bigint")
     staged = warehouse.stage(spark, snapshot(entity, pulled), new_location(spark, f"stage-{entity.name}"))
     # One row per tenant and slice present: a handful of rows, kept for the run report.
     rows = staged.groupBy("tenant", "slice").agg(F.count(F.lit(1)).alias("staged_rows")).collect()
