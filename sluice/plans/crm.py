@@ -274,11 +274,15 @@ def prune_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.join(active, ["tenant", "id"], "left_anti").select("tenant", "id", "update_time")
 
 
-def run_crm_sync(spark: SparkSession, base_dir: str, warehouse_root: str, requested=None) -> DataFrame:
+def run_crm_sync(spark: SparkSession, base_dir: str, warehouse_root: str, requested=None,
+                 quarantine: bool = False) -> DataFrame:
     """The CRM track: every enabled (entity, tenant) feed, then the product split.
 
     ``requested`` lists (entity, tenant) pairs to run; a pair without an enabled feed fails the run
-    before anything is written. By default every enabled feed runs. Returns the run report rows.
+    before anything is written. By default every enabled feed runs. With ``quarantine``, deal rows
+    that break the declared contract go to ``<warehouse_root>/deal_quarantine`` first and the deal
+    snapshot reads only the good rows; the counts per reason are then in
+    ``<warehouse_root>/deal_quarantine_report``. Returns the run report rows.
     """
     from sluice.plans.config import enabled_feed_pairs, require_feeds
 
@@ -287,7 +291,13 @@ def run_crm_sync(spark: SparkSession, base_dir: str, warehouse_root: str, reques
     require_feeds(enabled, wanted)
     def run_entity(name: str, entity: Entity, tenants: tuple) -> DataFrame:
         table = os.path.join(warehouse_root, name)
-        counts = run_snapshot(spark, entity, pulls(spark, base_dir, entity), table, tenants)
+        pulled = pulls(spark, base_dir, entity)
+        if quarantine and entity is DEALS:
+            from sluice.plans.crm_reports import run_deal_quarantine
+
+            pulled, report = run_deal_quarantine(spark, pulled, os.path.join(warehouse_root, "deal_quarantine"))
+            report.write.mode("overwrite").parquet(os.path.join(warehouse_root, "deal_quarantine_report"))
+        counts = run_snapshot(spark, entity, pulled, table, tenants)
         if entity is PRODUCTS:
             run_product_split(spark, table, os.path.join(warehouse_root, "products_split"), tenants)
         return feed_counts(entity, counts)

@@ -83,3 +83,18 @@ def test_daily_cycle_records_jobs(spark, tmp_path):
     assert got == [("extract_code_combinations", "COMPLETED"), ("extract_code_combinations", "RUNNING"),
                    ("load_aging_period_lines", "COMPLETED"), ("load_aging_period_lines", "RUNNING")]
     assert len({r["job_id"] for r in jobs.collect()}) == 2
+
+
+def test_crm_run_with_quarantine_snapshots_good_rows_only(spark, tmp_path):
+    from sluice.plans.crm_reports import split_quarantine
+    from sluice.schemas import DEALS
+
+    base = data_dir("odd")
+    root = str(tmp_path / "crm")
+    crm.run_crm_sync(spark, base, root, requested=[("deals", "US")], quarantine=True)
+    good, bad = split_quarantine(crm.pulls(spark, base, DEALS))
+    expected = crm.snapshot(DEALS, good.filter(F.col("tenant") == "US"))
+    loaded = spark.read.parquet(os.path.join(root, "deals")).select(*expected.columns)
+    assert loaded.exceptAll(expected).isEmpty() and expected.exceptAll(loaded).isEmpty()
+    report = {r["reason"]: r["rows"] for r in spark.read.parquet(os.path.join(root, "deal_quarantine_report")).collect()}
+    assert sum(report.values()) == bad.count() and report
