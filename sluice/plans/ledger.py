@@ -355,9 +355,12 @@ def error_rows(job_events: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def error_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Error-log rows for every failed job attempt."""
+    """Error-log rows for every failed job attempt, appended to a fresh error-log table."""
     lines = read_table(spark, base_dir, "log_lines").select("log_path", "line_no", "line")
-    return error_rows(read_table(spark, base_dir, "job_events"), lines)
+    rows = error_rows(read_table(spark, base_dir, "job_events"), lines)
+    location = new_location(spark, "job_errors")
+    rows.write.mode("append").parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def latest_failure(spark: SparkSession, base_dir: str) -> DataFrame:
