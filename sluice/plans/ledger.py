@@ -193,10 +193,17 @@ def new_extract_events(params: DataFrame, events: DataFrame, as_of: str = AS_OF,
     )
 
 
+def _appended(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """Append new events to a ledger table (a fresh one here) and return what was appended."""
+    location = new_location(spark, "batch_events")
+    events.write.mode("append").parquet(location)
+    return spark.read.schema(events.schema).parquet(location)
+
+
 def open_extract_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next RUNNING extract batch of every track as new ledger events."""
+    """Next RUNNING extract batch of every track, appended as new ledger events."""
     params = typed_params(read_table(spark, base_dir, "etl_params"))
-    return new_extract_events(params, read_table(spark, base_dir, "batch_events"))
+    return _appended(spark, new_extract_events(params, read_table(spark, base_dir, "batch_events")))
 
 
 def new_load_events(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -216,8 +223,8 @@ def new_load_events(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
 
 def open_load_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load batches to open for completed extracts that have none."""
-    return new_load_events(read_table(spark, base_dir, "batch_events"))
+    """Load batches opened for completed extracts that have none, appended as new ledger events."""
+    return _appended(spark, new_load_events(read_table(spark, base_dir, "batch_events")))
 
 
 def watermark_path(events: DataFrame, params: DataFrame, track: str = "INCR",
