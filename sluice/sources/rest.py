@@ -17,15 +17,17 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
-import sys
 import os
+import sys
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark import cloudpickle
+
+from sluice.session import work_root
 
 # Ship this module's functions to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -155,7 +157,10 @@ def rest_paged_scan(spark: SparkSession, record_schema: str, streams: list[dict]
     declared ``record_schema`` (nested reference values keep their JSON text)."""
     spark.dataSource.register(CrmPagesDataSource)
     opts = {"streams": json.dumps(streams), "readers": str(readers), **{k: str(v) for k, v in options.items()}}
-    raw = spark.read.format("crm_pages").options(**opts).load()
+    # Page the API once: the fetched pages are checkpointed before the end-of-stream cut reads them
+    # twice, so no page is requested again (and offsets cannot shift between two fetches).
+    work_root(spark)
+    raw = spark.read.format("crm_pages").options(**opts).load().checkpoint(eager=True)
     ends = raw.filter(F.col("record").isNull()).groupBy("stream").agg(F.min("page_start").alias("end"))
     raw = raw.filter(F.col("record").isNotNull()).join(ends, "stream", "left").filter(
         F.col("end").isNull() | (F.col("page_start") < F.col("end")))
