@@ -38,11 +38,18 @@ def sql_transform(spark: SparkSession, table: str, load_type: str, inputs: dict[
     """Run a derived table's script for ``load_type`` over ``inputs`` (registered as temporary
     views under fresh names, passed to the script as ``IDENTIFIER`` parameters) with ``args``."""
     params = dict(args)
+    views = []
     for param, df in inputs.items():
         view = f"{table}_{param}_{uuid.uuid4().hex[:12]}"
         df.createOrReplaceTempView(view)
         params[param] = view
-    return spark.sql(script(table, load_type, script_dir), args=params)
+        views.append(view)
+    try:
+        # The returned plan is resolved here, so the views are no longer needed afterwards.
+        return spark.sql(script(table, load_type, script_dir), args=params)
+    finally:
+        for view in views:
+            spark.catalog.dropTempView(view)
 
 
 def last_extract_start(batches: DataFrame, track: str = "INCR"):

@@ -86,6 +86,7 @@ def replace_partitions(spark: SparkSession, staged: DataFrame, location: str, pa
         spec = ", ".join(f"{c} = '{v}'" for c, v in zip(part_cols, values))
         cols = ", ".join(f"`{c}`" for c in data_cols)
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {cols} FROM {view} WHERE false")
+    spark.catalog.dropTempView(view)
     return name
 
 
