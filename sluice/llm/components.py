@@ -1,0 +1,42 @@
+"""Connected components of an edge table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sluice.session import work_root
+
+
+def _checkpoint(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    kept = edges.filter("a != b").distinct().checkpoint(eager=True)
+    state = kept.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return kept, tuple(state)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (a, b) with the smallest node it can reach: (id, component).
+
+    Each round hangs every node's larger neighbours, then its smaller ones, onto the smallest node
+    around it, until only stars are left; the rounds grow with the logarithm of the longest chain.
+    A node's minimum is a partial aggregate that is joined back, so no neighbourhood is ever
+    gathered in one place. Nodes without an edge to another node don't appear. Rows with a null
+    end are ignored.
+    """
+    work_root(edges.sparkSession)
+    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna()
+    edges, before = _checkpoint(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+        least = down.groupBy("a").agg(F.min("b").alias("m"))
+        small = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+            least.select("a", F.col("m").alias("b")))
+        edges, after = _checkpoint(small)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
