@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
 from sluice.llm.storage import stored
-from sluice.llm.textbytes import blocks, mix, shingle_hashes, word_hashes, word_spans
+from sluice.llm.textbytes import blocks, mix, shingle_hashes, slices, word_hashes, word_spans
 
 #: Ratio of one size band's upper bound to the next: wide enough that few sets lie in reach of two bands.
 BAND_RATIO = 1.35
@@ -100,7 +100,7 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
 def _describe(shingle: int, threshold: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = band_bounds(1 << 34)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, ids, sketches, entries = [], [], [], []
             for tokens in _sets(batch.column("text"), shingle):
                 slots = (tokens >> np.uint64(33)) % np.uint64(64 * SKETCH_WORDS)
@@ -120,7 +120,7 @@ def _describe(shingle: int, threshold: int, rows: int):
 
 def _tokens(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), _list_array(list(_sets(batch.column("text"), shingle)))], names=["id", "tokens"])
 

@@ -104,3 +104,14 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = mix(out * np.uint64(0xD6E8FEB86659FD93) + words[k : len(words) - size + 1 + k])
     return out
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``BLOCK_BYTES`` of text; a longer text is a slice of its own."""
+    for batch in batches:
+        _, offsets = buffers(batch.column(column))
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
+            yield batch.slice(row, end - row)
+            row = end
