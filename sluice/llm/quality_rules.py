@@ -26,10 +26,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeated_words() -> Column:
+def _repeated_words(text: Column, words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text."""
-    windows = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(
-        F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
+        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
 
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -39,24 +39,24 @@ def _repeated_words() -> Column:
             lambda at: F.aggregate(F.transform(at, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - i, F.lit(3)))),
                                    F.lit(0), lambda total, n: total + n)))
 
-    return F.when(F.size("words") < 4, 0).otherwise(_let(windows, lambda hashes: F.when(
+    return F.when(F.size(words) < 4, 0).otherwise(_let(windows, lambda hashes: F.when(
         F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered(hashes))))
 
 
-def _repeated_lines() -> Column:
-    return _let(F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")),
+def _repeated_lines(text: Column, words: Column) -> Column:
+    return _let(F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")),
                 lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-#: Measures of a text, as expressions over ``text`` and its array of ``words``.
-MEASURES: dict[str, Callable[[], Column]] = {
-    "n_words": lambda: F.size("words"),
-    "word_chars": lambda: F.length(F.concat_ws("", "words")),
-    "n_symbols": lambda: F.regexp_count("text", F.lit("[#*$%&|<>]")),
+#: Measures of a text, as expressions over the text and its array of words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, words: F.size(words),
+    "word_chars": lambda text, words: F.length(F.concat_ws("", words)),
+    "n_symbols": lambda text, words: F.regexp_count(text, F.lit("[#*$%&|<>]")),
     "n_dup_lines": _repeated_lines,
     "n_repeat_words": _repeated_words,
-    "n_capital_words": lambda: F.size(F.filter("words", lambda w: w.rlike("^[^a-z]*[A-Z]{2}[^a-z]*$"))),
-    "n_lines": lambda: F.size(F.split("text", "\n")),
+    "n_capital_words": lambda text, words: F.size(F.filter(words, lambda w: w.rlike("^[^a-z]*[A-Z]{2}[^a-z]*$"))),
+    "n_lines": lambda text, words: F.size(F.split(text, "\n")),
 }
 
 #: Each rule rejects a document: the measures it reads, and its condition on them.
@@ -72,37 +72,42 @@ RULES: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
 BASE_RULES = ("short", "repetitive")
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with null texts as empty ones and the array ``words`` (runs of anything but ASCII white space)."""
-    return docs.withColumn("text", F.coalesce(F.col("text"), F.lit(""))).withColumn(
-        "words", F.array_remove(F.split("text", SPACES), ""))
+def _words(text: Column) -> Column:
+    """Runs of anything but ASCII white space."""
+    return F.array_remove(F.split(text, SPACES), "")
 
 
-def _condition(rule: str, measured: bool) -> Column:
+def _condition(rule: str, measure: Callable[[str], Column]) -> Column:
     reads, rejects = RULES[rule]
-    return rejects(*(F.col(m) if measured else MEASURES[m]() for m in reads))
+    return rejects(*map(measure, reads))
+
+
+def _first_rejection(order: list[str], measure: Callable[[str], Column]) -> Column:
+    verdict = F.when(_condition(order[0], measure), F.lit(order[0]))
+    for rule in order[1:]:
+        verdict = verdict.when(_condition(rule, measure), F.lit(rule))
+    return verdict
+
+
+def _of_text(body: Callable[[Callable[[str], Column]], Column]) -> Column:
+    """``body`` of the measures of ``text``: each is computed where ``body`` needs it, the words only once."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return _let(text, lambda t: _let(_words(t), lambda w: body(lambda name: MEASURES[name](t, w))))
 
 
 def rule_order(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> list[str]:
     """The rules by rejected documents per second of work on a sample, best first."""
     total = docs.count()
-    sample = docs.select("text").sample(min(1.0, sample_documents / max(total, 1)), seed=1) if total > sample_documents else docs.select("text")
-    sample = stored(with_words(sample))
+    sample = docs.select("text")
+    sample = stored(sample.sample(sample_documents / total, seed=1) if total > sample_documents else sample)
     worth = {}
     for rule in RULES:
         start = time.perf_counter()
-        rejected = sample.agg(F.count_if(_condition(rule, measured=False))).first()[0]
+        rejected = sample.agg(F.count_if(_of_text(lambda measure, rule=rule: _condition(rule, measure)))).first()[0]
         worth[rule] = rejected / (time.perf_counter() - start)
     return sorted(RULES, key=lambda rule: -worth[rule])
 
 
-def _first_rejection(order: list[str], measured: bool) -> Column:
-    verdict = F.when(_condition(order[0], measured), F.lit(order[0]))
-    for rule in order[1:]:
-        verdict = verdict.when(_condition(rule, measured), F.lit(rule))
-    return verdict
-
-
 def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Add the measures of every text, ``base_failed`` and ``kept`` to the rows of ``docs``.
 
@@ -111,19 +116,16 @@ def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     """
     order = order or rule_order(docs)
     shown = [m for m in MEASURES if m not in ("n_capital_words", "n_lines")]
-    measured = with_words(docs).withColumns({m: MEASURES[m]().cast("long") for m in MEASURES})
-    failed = _condition(BASE_RULES[0], True) | _condition(BASE_RULES[1], True)
-    rows = measured.withColumns({"base_failed": failed, "kept": _first_rejection(order, True).isNull()})
-    own = [c for c in docs.columns if c not in (*MEASURES, "words", "base_failed", "kept")]
-    return rows.select(*[f"`{c}`" for c in own], *shown, "base_failed", "kept")
+    measures = _of_text(lambda measure: F.struct(*[measure(m).cast("long").alias(m) for m in MEASURES]))
+    own = [c for c in docs.columns if c not in (*shown, "base_failed", "kept")]
+    rows = docs.select(*[f"`{c}`" for c in own], measures.alias("_measures"))
+    measure = lambda name: F.col(f"_measures.{name}")
+    failed = _condition(BASE_RULES[0], measure) | _condition(BASE_RULES[1], measure)
+    return rows.select(*[f"`{c}`" for c in own], *map(measure, shown), failed.alias("base_failed"),
+                       _first_rejection(order, measure).isNull().alias("kept"))
 
 
 def keep_good(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The documents that no rule rejects, with their columns unchanged."""
+    """The documents that no rule rejects, with their columns unchanged; null and empty texts are rejected as short."""
     order = order or rule_order(docs)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.withColumn("_own_text", F.col("text")).withColumn("text", text)
-    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c == "words"}
-    rows = rows.withColumnsRenamed(own).withColumn("words", F.array_remove(F.split("text", SPACES), ""))
-    rows = rows.filter(_first_rejection(order, measured=False).isNull())
-    return rows.select(*[F.col("_own_text" if c == "text" else own.get(c, f"`{c}`")).alias(c) for c in docs.columns])
+    return docs.filter(_of_text(lambda measure: _first_rejection(order, measure).isNull()))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import quality_rules, secrets, similarity_join
+from sluice.llm import benchmark_leaks, language_id, page_text, piece_encoding, quality_rules, secrets, similarity_join, token_counts, toxicity
 from sluice.sources.tables import table_path
 
 
@@ -33,3 +35,49 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     judged = quality_rules.judge(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return judged.drop("text")
+
+
+def _model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items inside documents: one row for each document and item."""
+    return benchmark_leaks.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    encoded = piece_encoding.encode_documents(_table(spark, sf_dir, "documents"), _model_path())
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts.count_tokens(_table(spark, sf_dir, "documents"), _model_path())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four in five documents."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, _table(spark, sf_dir, "labels").filter(_fold(5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from the marked language of two in three documents."""
+    docs = _table(spark, sf_dir, "documents")
+    trees = language_id.train(docs.filter(_fold(3) != 1))
+    return language_id.predict_language(docs, trees).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return page_text.extract_text(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
