@@ -22,10 +22,12 @@ from sluice.llm.textbytes import blocks, mix, shingle_hashes, slices, word_hashe
 
 #: Ratio of one size band's upper bound to the next: wide enough that few sets lie in reach of two bands.
 BAND_RATIO = 1.35
+#: How often two unrelated texts that have a shingle's segment in common agree on one more shingle.
+CHANCE = 0.05
 #: Words of 64 bits in the parity sketch that rules out most false candidates before verification.
 SKETCH_WORDS = 8
-#: Most document ids (8 bytes each) that are broadcast to pick the documents to verify.
-BROADCAST_IDS = 1_000_000
+#: Most rows of two numbers that are broadcast to a join; larger tables are exchanged.
+BROADCAST_ROWS = 2_000_000
 
 
 def band_bounds(largest: int) -> np.ndarray:
@@ -42,14 +44,14 @@ def allocate(upper: int, threshold: int, rows: int) -> tuple[int, int]:
     ``k`` segments with deletions stand for two differences each, so ``h + 1 - k`` segments are
     enough. The cost of an allocation is the entries it writes for a set plus the chance
     candidates it is expected to meet among ``rows`` sets: the share of sets agreeing on a segment
-    by chance falls by about half with each shingle in it.
+    by chance falls by the factor ``CHANCE`` with each shingle in it.
     """
     h = 2 * upper * (100 - threshold) // (100 + threshold)
     costs = []
     for k in range((h + 1) // 2 + 1):
         segments = h + 1 - k
         length = upper / segments
-        costs.append((segments + k * length + rows * segments * 0.5 ** min(length * 2, 1000), k))
+        costs.append((segments + k * length + rows * segments * CHANCE ** min(length, 200), k))
     k = min(costs)[1]
     return h + 1 - k, k
 
@@ -133,11 +135,15 @@ def _plausible(left: str, right: str, threshold: int) -> F.Column:
     return flips * (100 + threshold) <= (F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")) * (100 - threshold)
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, and marked for broadcast if they are few enough."""
+    rows = stored(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets reach the threshold."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_tokens(shingle), "id long, tokens array<long>"))
     left, right = sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), sets.select(F.col("id").alias("b"), F.col("tokens").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -165,13 +171,12 @@ def jaccard_components(docs: DataFrame, shingle: int = 3, threshold: int = 90) -
         _describe(shingle, threshold, rows),
         "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, entries array<long>"))
     classes = stored(described.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id")))
-    first = stored(described.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), "n_shingles", "sketch", "entries"))
+    first = described.withColumnRenamed("doc_id", "id").join(_sized(classes.select("id")), "id", "left_semi")
     index = first.select("id", F.explode("entries").alias("entry"))
-    shared = index.groupBy("entry").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    shared = stored(index.join(shared, "entry"))
+    hubs = index.groupBy("entry").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
+    shared = stored(index.join(_sized(hubs), "entry"))
 
-    sizes = first.select("id", "n_shingles", "sketch")
+    sizes = stored(first.select("id", "n_shingles", "sketch"))
     near = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     near = near.join(sizes.alias("x"), F.col("a") == F.col("x.id")).join(sizes.alias("y"), F.col("b") == F.col("y.id"))
     links = stored(_verified(stored(near.filter(_plausible("x", "y", threshold)).select("a", "b")), docs, shingle, threshold))
