@@ -22,8 +22,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    groups = similarity_join.jaccard_components(docs, shingle=5, threshold=80)
+    """Keep the document with the smallest id of each group of near duplicates (three-word shingles, similarity 0.9)."""
+    groups = similarity_join.jaccard_components(docs, shingle=3, threshold=90)
     others = stored(groups.filter("doc_id != component_id").select("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
