@@ -24,14 +24,19 @@ def _c(col) -> Column:
 
 
 def unwrap_ref(raw) -> Column:
-    """Id from a raw reference field: a JSON integer gives itself, an object its ``value`` member.
+    """Id from a raw reference field: a JSON number gives itself, an object its ``value`` member.
 
-    Anything else (object without ``value``, list, unparsable text, null) gives null.
+    A whole number may be written with decimals (``7.0``). Anything else (a fraction, an object
+    without ``value``, list, unparsable text, null) gives null.
     """
     t = F.trim(_c(raw))
-    as_number = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
-    as_object = F.when(t.startswith("{"), F.get_json_object(t, "$.value").try_cast("bigint"))
-    return F.coalesce(as_number, as_object)
+
+    def whole(text: Column) -> Column:
+        number = F.when(text.rlike(_JSON_NUMBER), text.try_cast("decimal(38,10)"))
+        return F.coalesce(F.when(text.rlike(_INTEGER), text.try_cast("bigint")),
+                          F.when(number == F.floor(number), number.try_cast("bigint")))
+
+    return F.coalesce(whole(t), F.when(t.startswith("{"), whole(F.get_json_object(t, "$.value"))))
 
 
 def ref_shape(raw) -> Column:

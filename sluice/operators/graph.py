@@ -46,7 +46,10 @@ def resolve_links(nodes: DataFrame, id_col: str, link_col: str) -> DataFrame:
     work_root(spark)  # checkpoints go to the session's shared checkpoint folder
     edges = nodes.select(F.col(id_col).alias("v"), F.col(link_col).alias("s")).filter(F.col("v").isNotNull())
     ids = edges.select(F.col("v").alias("s")).distinct().withColumn("s_exists", F.lit(True))
-    edges = edges.join(ids, "s", "left").select("v", "s", F.coalesce("s_exists", F.lit(False)).alias("s_exists"))
+    # Most nodes have no link; they stay out of the join, where they would all meet in one task.
+    linked = edges.filter(F.col("s").isNotNull()).join(ids, "s", "left").select(
+        "v", "s", F.coalesce("s_exists", F.lit(False)).alias("s_exists"))
+    edges = linked.unionByName(edges.filter(F.col("s").isNull()).withColumn("s_exists", F.lit(False)))
     edges = edges.checkpoint(eager=True)
     max_len = max(edges.count(), 1)
 

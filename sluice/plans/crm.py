@@ -120,7 +120,8 @@ def run_snapshot(spark: SparkSession, entity: Entity, pulled: DataFrame, target:
     tenants = tuple(tenants)
     pulled = pulled.filter(F.col("tenant").isin(*tenants))
     if mode == "append_new":
-        existing = spark.table(warehouse.table_name(target)).select(*KEY)
+        columns = warehouse.schema_ddl(snapshot(entity, pulled), ("tenant", "slice"))
+        existing = spark.table(warehouse.ensure_table(spark, target, columns, ("tenant", "slice"))).select(*KEY)
         pulled = new_rows(pulled, existing, KEY)
     elif mode != "replace":
         raise ValueError(f"unknown mode {mode!r}")

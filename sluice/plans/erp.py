@@ -300,7 +300,6 @@ EXTRACT_BEGIN = "2024-03-01 00:00:00"
 EXTRACT_END = "2024-04-01 00:00:00"
 EXTRACT_AS_OF = "2024-04-01 00:11:00"
 EXTRACT_CHUNK_ROWS = 200
-MAX_SEPARATE_READS = 64
 
 
 def chunked_extract(source: DataFrame, key: str, version: str, begin: str, end: str, chunk_rows: int,
@@ -309,9 +308,8 @@ def chunked_extract(source: DataFrame, key: str, version: str, begin: str, end:
     sentinel row (row_num 0, key -1, dates as the run time), dates as ``MM-dd-yyyy HH-mm-ss``.
 
     The window is numbered once (gapless, by the unique key) and staged sorted by row number;
-    every chunk is then its own bounded read of the staged extract (a pushed-down row-number range).
-    With more chunks than ``MAX_SEPARATE_READS`` the chunks are labelled in one pass instead,
-    which gives the same rows.
+    a filter on ``chunk_no`` or ``row_num`` therefore reads only the files of its range. Any number
+    of chunks takes the same single pass.
     """
     spark = source.sparkSession
     window = delta_filter(source.select(key, version), version, begin, end)
@@ -322,22 +320,6 @@ def chunked_extract(source: DataFrame, key: str, version: str, begin: str, end:
     chunks = max(1, -(-n // chunk_rows))
     text = F.date_format(version, fx.ERP_TS_FILE_FORMAT)
 
-    def sentinel(k):
-        return spark.range(1).select(F.lit(k).cast("bigint").alias("chunk_no"), F.lit(0).cast("bigint").alias("row_num"),
-                                     F.lit(SENTINEL_ID).cast("bigint").alias(key),
-                                     F.date_format(_ts(as_of), fx.ERP_TS_FILE_FORMAT).alias(version))
-
-    if chunks <= MAX_SEPARATE_READS:
-        parts = []
-        for k in range(1, chunks + 1):
-            lo, hi = 1 + (k - 1) * chunk_rows, 1 + k * chunk_rows
-            part = spark.read.parquet(location).filter((F.col("row_num") >= lo) & (F.col("row_num") < hi))
-            parts.append(part.select(F.lit(k).cast("bigint").alias("chunk_no"), "row_num", key, text.alias(version)))
-            parts.append(sentinel(k))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
     labelled = staged.select(fx.ceil_div(F.col("row_num"), F.lit(chunk_rows)).alias("chunk_no"), "row_num", key,
                              text.alias(version))
     sentinels = spark.range(1, chunks + 1).select(

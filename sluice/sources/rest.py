@@ -97,9 +97,10 @@ class CrmPagesReader(DataSourceReader):
             fetched = dt.datetime.fromisoformat(self.options["fetched_at"])
         else:  # fetch time in UTC wall-clock time, like every other timestamp_ntz column
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        j = 0
+        # A single reader follows the server's offsets. Several readers take turns with ranges of
+        # ``limit`` offsets, each following the server inside its own ranges.
+        block, start = partition.reader, partition.reader * self.limit
         while True:
-            start = (partition.reader + j * partition.readers) * self.limit
             page = self._page(stream, start)
             if page is not None and page.get("data") is None:
                 # A null page ends the whole stream: leave a marker so that records other readers
@@ -110,13 +111,20 @@ class CrmPagesReader(DataSourceReader):
             data = None if page is None else page.get("data")
             if not data:  # past the last page
                 return
+            end = (block + 1) * self.limit
             for pos, record in enumerate(data):
+                if partition.readers > 1 and start + pos >= end:
+                    break
                 yield (stream["name"], stream.get("tenant"), stream.get("slice"), stream.get("status"), fetched, start,
                        pos, json.dumps(record))
-            more = ((page.get("additional_data") or {}).get("pagination") or {}).get("more_items_in_collection")
-            if not more:
+            paging = (page.get("additional_data") or {}).get("pagination") or {}
+            if not paging.get("more_items_in_collection"):
                 return
-            j += 1
+            following = paging.get("next_start")
+            start = start + self.limit if following is None or following <= start else following
+            if partition.readers > 1 and start >= end:
+                block += partition.readers
+                start = block * self.limit
 
 
 class CrmPagesDataSource(DataSource):

@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.fs import exists
+
 _SAFE = re.compile(r"^[A-Za-z0-9_]+$")
 
 
@@ -26,11 +28,15 @@ def ensure_table(spark: SparkSession, location: str, schema_ddl: str, partition_
     """Register (idempotently) an external Parquet table at ``location`` and return its name.
 
     Partitioned tables overwrite dynamically: an overwrite replaces only the partitions it writes.
+    A catalog that doesn't know the table yet also registers the partitions that earlier runs wrote.
     """
     name = table_name(location)
+    found = bool(partition_cols) and not spark.catalog.tableExists(name) and exists(spark, location)
     parts = f"PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
     opts = "OPTIONS ('partitionOverwriteMode' = 'dynamic')" if partition_cols else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet {opts} {parts} LOCATION '{location}'")
+    if found:
+        spark.catalog.recoverPartitions(name)
     return name
 
 

@@ -13,8 +13,8 @@ def _one(spark, col_expr, values, dtype="string"):
 
 
 def test_unwrap_ref_shapes(spark):
-    values = ["9003", ' {"id": 7, "value": 7, "name": "n"}', '{"name": "no value"}', "[9004]", "junk", None, "-5"]
-    assert _one(spark, fx.unwrap_ref, values) == [9003, 7, None, None, None, None, -5]
+    values = ["9003", ' {"id": 7, "value": 7, "name": "n"}', '{"name": "no value"}', "[9004]", "junk", None, "-5", "7.0", "7.5", '{"value": 8.0}']
+    assert _one(spark, fx.unwrap_ref, values) == [9003, 7, None, None, None, None, -5, 7, None, 8]
 
 
 def test_ref_shape_classes(spark):

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.literals import decode_literal
-from sluice.sources import warehouse
+from sluice.sources import rest, warehouse
 from sluice.sources.csv_io import copy_into, csv_export, csv_scan
 from sluice.sources.rest import rest_paged_scan
 
@@ -76,6 +76,34 @@ def test_replace_partitions_empties_named_and_keeps_others(spark, scratch_dir):
     assert got == [(3, "CANADA", "HIST"), (4, "US", "HIST")]
 
 
+def test_partitions_survive_a_new_catalog(spark, scratch_dir):
+    loc = os.path.join(scratch_dir, "warehouse-new-catalog")
+    df = spark.createDataFrame([(1, "US", "HIST"), (3, "CANADA", "HIST")], "id bigint, tenant string, slice string")
+    parts = [{"tenant": t, "slice": "HIST"} for t in ("US", "CANADA")]
+    warehouse.replace_partitions(spark, df, loc, ("tenant", "slice"), parts)
+    spark.sql(f"DROP TABLE {warehouse.table_name(loc)}")  # as in a new process with an in-memory catalog
+    again = spark.createDataFrame([(4, "US", "HIST")], "id bigint, tenant string, slice string")
+    warehouse.replace_partitions(spark, again, loc, ("tenant", "slice"), parts[:1])
+    got = sorted(tuple(r) for r in spark.table(warehouse.table_name(loc)).select("id", "tenant").collect())
+    assert got == [(3, "CANADA"), (4, "US")]
+
+
+@pytest.mark.parametrize("readers", [1, 3])
+@pytest.mark.parametrize("cap", [2, 3])
+def test_paged_scan_follows_a_server_that_caps_its_pages(readers, cap, monkeypatch):
+    records = [{"id": i} for i in range(23)]
+
+    def capped(self, stream, start):
+        page = records[start : start + cap]
+        return {"data": page, "additional_data": {"pagination": {
+            "more_items_in_collection": start + cap < len(records), "next_start": start + cap}}}
+
+    monkeypatch.setattr(rest.CrmPagesReader, "_page", capped)
+    reader = rest.CrmPagesReader({"streams": json.dumps([{"name": "s"}]), "readers": str(readers), "limit": "5"})
+    got = [json.loads(row[-1])["id"] for part in reader.partitions() for row in reader.read(part)]
+    assert sorted(got) == list(range(23))
+
+
 def _write_pages(root, stream, records, limit, null_at=None):
     pages = [records[i:i + limit] for i in range(0, len(records), limit)] or [[]]
     for k, page in enumerate(pages):
@@ -188,7 +216,6 @@ def test_entity_streams_and_pull_union(spark):
 def test_http_page_error_response_raises(monkeypatch):
     import io
 
-    from sluice.sources import rest
 
     class Reply(io.BytesIO):
         def __enter__(self):
