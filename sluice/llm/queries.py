@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import benchmark_leaks, language_id, page_text, piece_encoding, quality_rules, secrets, similarity_join, token_counts, toxicity
+from sluice.llm import benchmark_leaks, language_id, license_scans, page_text, piece_encoding, quality_rules, secrets, similarity_join, token_counts, toxicity
 from sluice.sources.tables import table_path
 
 
@@ -81,3 +81,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return page_text.extract_text(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence of every document, with each source as a directory of documents."""
+    docs = _table(spark, sf_dir, "documents")
+    files = docs.select(F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path"), "text")
+    return license_scans.scan_licenses(files).select(
+        F.element_at(F.split("path", "/"), -1).cast("long").alias("doc_id"), "license", "cosine", "inherited_from")
