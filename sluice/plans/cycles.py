@@ -8,14 +8,16 @@ append-only Parquet folders under the run's warehouse root.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timedelta, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice import functions as fx
 from sluice.plans import erp, ledger
 from sluice.plans.config import typed_params
-from sluice.schemas import AGING_LINE_NAMES, BATCH_EVENTS, JOB_EVENTS, ddl
+from sluice.schemas import AGING_LINE_NAMES, BATCH_EVENTS, ETL_PARAMS, JOB_EVENTS, ddl
 from sluice.session import new_location
 from sluice.operators.merge import merge_bucketed
 from sluice.sources import fs, warehouse
@@ -33,13 +35,15 @@ def append_events(events: DataFrame, ledger_root: str, table: str = "batch_event
     events.write.mode("append").parquet(os.path.join(ledger_root, table))
 
 
+JOB_ERRORS = "job_id bigint, try_number int, batch_id bigint, job_name string, job_log_summary string"
+
+
 def read_events(spark: SparkSession, ledger_root: str, table: str = "batch_events") -> DataFrame:
-    schema = ddl(BATCH_EVENTS if table == "batch_events" else JOB_EVENTS)
+    """A table of the ledger; empty before anything was appended to it."""
+    schema = {"batch_events": ddl(BATCH_EVENTS), "job_events": ddl(JOB_EVENTS), "job_errors": JOB_ERRORS,
+              "versions": VERSION_COLUMNS, "applied_files": APPLIED_COLUMNS}[table]
     path = os.path.join(ledger_root, table)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:  # nothing appended yet
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def batch_events_for(batches: DataFrame, batch_name: str, status: str, load_type: str, as_of: str = AS_OF) -> DataFrame:
@@ -56,6 +60,27 @@ def batch_events_for(batches: DataFrame, batch_name: str, status: str, load_type
 
 
 TARGET_BUCKETS = 16
+AGING_TARGET = "aging_lines"
+VERSION_COLUMNS = "table_name string, location string, buckets int, batch_id bigint, written_at timestamp_ntz"
+APPLIED_COLUMNS = "file_name string, landed_at timestamp_ntz, location string"
+
+
+def now() -> str:
+    """The time that ledger events carry, in UTC; a run's ``as_of`` only decides its window."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def record_version(spark: SparkSession, root: str, table: str, location: str, batch_id: int | None = None,
+                   buckets: int | None = None) -> None:
+    """Make ``location`` the current version of a table under ``root``. Earlier versions stay."""
+    row = spark.createDataFrame([(table, location, buckets, batch_id)], "table_name string, location string, buckets int, batch_id bigint")
+    row.withColumn("written_at", _ts(now())).coalesce(1).write.mode("append").parquet(os.path.join(root, "ledger", "versions"))
+
+
+def current_version(spark: SparkSession, root: str, table: str):
+    """The row of a table's current version, or None before its first one."""
+    versions = read_events(spark, os.path.join(root, "ledger"), "versions").filter(F.col("table_name") == table)
+    return versions.agg(F.max_by(F.struct("location", "buckets", "batch_id"), "written_at").alias("v")).first()["v"]
 
 
 def write_bucketed(df: DataFrame, location: str, key: str, buckets: int = TARGET_BUCKETS) -> str:
@@ -66,30 +91,58 @@ def write_bucketed(df: DataFrame, location: str, key: str, buckets: int = TARGET
     return name
 
 
-def run_incremental_load(spark: SparkSession, landed_rows: DataFrame, target: str, ledger_root: str,
-                         previous: str | None = None, as_of: str = AS_OF) -> str:
-    """INCR load: merge every landed data row into the target (the table written at ``previous``,
-    or an empty one) and write the result to ``target``. Sentinels never reach the target; the
-    merge keeps the greatest version per line id, so a rerun of the same files changes nothing.
-    Targets are bucketed by line id, so a load shuffles only the staged rows.
+def merge_landed(spark: SparkSession, landed_rows: DataFrame, root: str, batch_id: int | None = None,
+                 buckets: int = TARGET_BUCKETS) -> DataFrame:
+    """Merge the landed files that no earlier load took into the aging-line table under ``root``.
+
+    The merged table is a new version at a new location, and one appended row makes it and its files
+    count; a load that dies before that row leaves the table and its list of files as they were.
+    Sentinels never reach the table. Without new files it stays as it is. The table is bucketed by
+    line id, so a load shuffles only the new rows; ``buckets`` (about one per GB) may change from
+    load to load. Returns the current rows.
+    """
+    ledger_root = os.path.join(root, "ledger")
+    current = current_version(spark, root, AGING_TARGET)
+    target = os.path.join(root, AGING_TARGET, uuid.uuid4().hex[:12])
+    committed = read_events(spark, ledger_root, "versions").select("location").distinct()
+    applied = read_events(spark, ledger_root, "applied_files").join(committed, "location", "left_semi").select(
+        F.col("file_name").alias("_file"), F.col("landed_at").alias("_landed"))
+    same = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("landed_at").eqNullSafe(F.col("_landed"))
+    # The list is written before the rows are read, so a file that lands meanwhile waits for the next load.
+    files = landed_rows.select("file_name", "landed_at").distinct().join(applied, same, "left_anti")
+    append_events(files.withColumn("location", F.lit(target)), ledger_root, "applied_files")
+    taken = read_events(spark, ledger_root, "applied_files").filter(F.col("location") == target).select(
+        F.col("file_name").alias("_file"), F.col("landed_at").alias("_landed"))
+    if current is None or not taken.isEmpty():
+        merged = erp.merged_lines(erp.staged_lines(landed_rows.join(taken, same, "left_semi")))
+        if current:
+            known = warehouse.open_bucketed(spark, current["location"], erp.LINE_KEY, current["buckets"])
+            merged = merge_bucketed(known.select(*AGING_LINE_NAMES), merged, erp.LINE_KEY, "last_update_date")
+        write_bucketed(merged, target, erp.LINE_KEY, buckets)
+        record_version(spark, root, AGING_TARGET, target, batch_id, buckets)
+    return aging_lines(spark, root)
+
+
+def aging_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The current aging-line table under ``root``."""
+    return spark.read.parquet(current_version(spark, root, AGING_TARGET)["location"]).select(*AGING_LINE_NAMES)
+
+
+def run_incremental_load(spark: SparkSession, landed_rows: DataFrame, root: str, buckets: int = TARGET_BUCKETS) -> DataFrame:
+    """INCR load on its own: merge new landed files and record the load of every batch they name.
+
+    A rerun of the same files changes nothing. Returns the aging-line table.
     """
-    staged = erp.staged_lines(landed_rows)
-    batches = staged.select("batch_id")
-    append_events(batch_events_for(batches, "LOAD_INCR", "RUNNING", "INCR", as_of), ledger_root)
+    ledger_root = os.path.join(root, "ledger")
+    batches = landed_rows.select(fx.batch_from_file("file_name").alias("batch_id")).distinct()
+    append_events(batch_events_for(batches, "LOAD_INCR", "RUNNING", "INCR", now()), ledger_root)
     try:
-        stage = erp.merged_lines(staged)
-        if previous:
-            try:
-                current = spark.table(warehouse.table_name(previous))
-            except AnalysisException:  # written by another session: same rows, bucket layout unknown here
-                current = spark.read.parquet(previous)
-            stage = merge_bucketed(current.select(*AGING_LINE_NAMES), stage, erp.LINE_KEY, "last_update_date")
-        write_bucketed(stage, target, erp.LINE_KEY)
+        result = merge_landed(spark, landed_rows, root, buckets=buckets)
     except Exception:
-        append_events(batch_events_for(batches, "LOAD_INCR", "FAILED", "INCR", as_of), ledger_root)
+        append_events(batch_events_for(batches, "LOAD_INCR", "FAILED", "INCR", now()), ledger_root)
         raise
-    append_events(batch_events_for(batches, "LOAD_INCR", "COMPLETED", "INCR", as_of), ledger_root)
-    return target
+    append_events(batch_events_for(batches, "LOAD_INCR", "COMPLETED", "INCR", now()), ledger_root)
+    return result
 
 
 def run_full_load(spark: SparkSession, landed_rows: DataFrame, batch, target: str, ledger_root: str,
@@ -107,121 +160,176 @@ def run_full_load(spark: SparkSession, landed_rows: DataFrame, batch, target: st
     return target
 
 
-def job_event(spark: SparkSession, job_id, batch_id: int, batch_name: str, job_name: str, status: str,
-              source: str | None = None, target: str | None = None, as_of: str = AS_OF) -> DataFrame:
+def next_event(events: DataFrame, batch_id: int, batch_name: str, status: str) -> DataFrame:
+    """A batch's next event: its window, lookback, application and load type stay as they are."""
+    closing = status in ("COMPLETED", "FAILED")
+    batch = ledger.batch_state(events).filter((F.col("batch_id") == batch_id) & (F.col("batch_name") == batch_name))
+    time = _ts(now())
+    return batch.select(
+        "batch_id", "batch_name", "batch_load_type", F.lit(status).alias("batch_status"), time.alias("event_time"),
+        (F.col("started_at") if closing else time).alias("batch_start_date"),
+        (time if closing else F.lit(None).cast("timestamp_ntz")).alias("batch_end_date"),
+        "src_extr_start_date", "src_extr_end_date", "prune_days", "source_app_id")
+
+
+def job_event(spark: SparkSession, job_id: int, batch_id: int, batch_name: str, job_name: str, status: str) -> DataFrame:
     """One job status event (try 1) for the ledger."""
+    source, target = JOB_TABLES[job_name]
     return spark.range(1).select(
         F.lit(job_id).cast("bigint").alias("job_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(batch_name).alias("batch_name"), F.lit(job_name).alias("job_name"), F.lit(source).cast("string").alias("job_source"),
-        F.lit(target).cast("string").alias("job_target"), F.lit(batch_name.split("_")[0]).alias("job_type"),
+        F.lit(batch_name).alias("batch_name"), F.lit(job_name).alias("job_name"), F.lit(source).alias("job_source"),
+        F.lit(target).alias("job_target"), F.lit(batch_name.split("_")[0]).alias("job_type"),
         F.lit(job_name).alias("task_id"), F.lit(1).alias("try_number"), F.lit(status).alias("job_status"),
-        _ts(as_of).alias("event_time"),
-    )
-
-
-def record_failure(spark: SparkSession, ledger_root: str, job_id, batch_id: int, batch_name: str, job_name: str,
-                   message: str, as_of: str = AS_OF) -> None:
-    """Record a failed step: a FAILED job event, the batch set to FAILED with an end time, and an
-    error-log row with the cleaned message."""
-    from sluice import functions as fx
-
-    append_events(job_event(spark, job_id, batch_id, batch_name, job_name, "FAILED", as_of=as_of), ledger_root, "job_events")
-    one = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-    append_events(batch_events_for(one, batch_name, "FAILED", "INCR", as_of), ledger_root)
-    errors = spark.range(1).select(
-        F.lit(job_id).cast("bigint").alias("job_id"), F.lit(1).alias("try_number"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(job_name).alias("job_name"), fx.clean_message(F.lit(message)).alias("job_log_summary"),
+        _ts(now()).alias("event_time"),
     )
-    errors.write.mode("append").parquet(os.path.join(ledger_root, "job_errors"))
 
 
-def run_job(spark: SparkSession, ledger_root: str, job_id: int, batch_id: int, batch_name: str, job_name: str,
-            work, source: str | None = None, target: str | None = None, as_of: str = AS_OF):
-    """Run ``work()`` as a ledger job: RUNNING first, then COMPLETED, or FAILED with an error row."""
-    append_events(job_event(spark, job_id, batch_id, batch_name, job_name, "RUNNING", source, target, as_of),
-                  ledger_root, "job_events")
-    try:
-        result = work()
-    except Exception as exc:
-        record_failure(spark, ledger_root, job_id, batch_id, batch_name, job_name, str(exc), as_of)
-        raise
-    append_events(job_event(spark, job_id, batch_id, batch_name, job_name, "COMPLETED", source, target, as_of),
-                  ledger_root, "job_events")
-    return result
-
-
-def land_extract(extract: DataFrame, landing_root: str, table: str, batch_id: int) -> str:
-    """Write an extract's chunks as headered CSV, one folder per chunk file
-    (``<TABLE>_UCM<batch>_<chunk>.csv``), each holding its data rows and its sentinel."""
-    path = os.path.join(landing_root, f"{table}_UCM{batch_id}")
-    extract.write.partitionBy("chunk_no").option("header", True).option("escape", '"').csv(path)
-    return path
-
-
-def run_daily_cycle(spark: SparkSession, base_dir: str, root: str, as_of: str = AS_OF) -> DataFrame:
+#: Source and target of each job of the daily cycle.
+JOB_TABLES = {
+    "extract_code_combinations": ("ERP.CODE_COMBINATIONS", "landing/CODE_COMBINATIONS"),
+    "load_aging_period_lines": ("landing/AGING_PERIOD_LINES", "ODS_INCR.AGING_PERIOD_LINES"),
+}
+
+
+class DailyCycle:
+    """The daily INCR cycle of one warehouse: ``base_dir`` holds the source tables and the ledger's
+    history, ``root`` everything the cycle writes."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, root: str, landing_dir: str | None = None,
+                 buckets: int = TARGET_BUCKETS):
+        self.spark, self.base_dir, self.root, self.buckets = spark, base_dir, root, buckets
+        self.ledger_root = os.path.join(root, "ledger")
+        self.landing_dir = landing_dir
+
+    def events(self, table: str = "batch_events") -> DataFrame:
+        return read_table(self.spark, self.base_dir, table).unionByName(read_events(self.spark, self.ledger_root, table))
+
+    def params(self) -> DataFrame:
+        """The parameter table that the last load wrote, or the configured one before the first load."""
+        version = current_version(self.spark, self.root, "etl_params")
+        if version is None:
+            return read_table(self.spark, self.base_dir, "etl_params")
+        return self.spark.read.schema(ddl(ETL_PARAMS)).parquet(version["location"])
+
+    def last_batch(self):
+        """Id, window and progress of the newest batch this warehouse opened, or None."""
+        own = ledger.batch_state(read_events(self.spark, self.ledger_root))
+        batches = own.groupBy("batch_id").agg(
+            F.max("src_extr_start_date").alias("start"), F.max("src_extr_end_date").alias("end"),
+            F.max((F.col("batch_name") == "EXTRACT_INCR") & (F.col("status") == "COMPLETED")).alias("extracted"),
+            F.max((F.col("batch_name") == "LOAD_INCR") & (F.col("status") == "COMPLETED")).alias("loaded"))
+        return batches.agg(F.max_by(F.struct("batch_id", "start", "end", "extracted", "loaded"), "batch_id").alias("b")).first()["b"]
+
+    def open_extract(self, as_of: str) -> None:
+        """Open the next extract batch: its window starts at the last completed end less the lookback."""
+        stats = erp.source_stats(self.spark, self.base_dir, as_of)
+        location = os.path.join(self.root, "row_counts", uuid.uuid4().hex[:12])
+        stats.write.parquet(location)
+        record_version(self.spark, self.root, "row_counts", location)
+        opening = ledger.new_extract_events(typed_params(self.params()), self.events(), as_of, tracks=("INCR",))
+        append_events(opening.withColumns({"event_time": _ts(now()), "batch_start_date": _ts(now())}), self.ledger_root)
+
+    def run_job(self, batch_id: int, batch_name: str, job_name: str, work) -> None:
+        """Run ``work()`` as a job of an open batch and close both, as COMPLETED or, with an error row, as FAILED."""
+        # A single writer assigns job ids after the greatest one in the ledger.
+        job_id = (self.events("job_events").agg(F.max("job_id")).first()[0] or 0) + 1
+
+        def close(status: str) -> None:
+            append_events(job_event(self.spark, job_id, batch_id, batch_name, job_name, status), self.ledger_root, "job_events")
+            append_events(next_event(self.events(), batch_id, batch_name, status), self.ledger_root)
+
+        append_events(job_event(self.spark, job_id, batch_id, batch_name, job_name, "RUNNING"), self.ledger_root, "job_events")
+        try:
+            work()
+        except Exception as exc:
+            close("FAILED")
+            error = self.spark.createDataFrame([(job_id, 1, batch_id, job_name, str(exc))], JOB_ERRORS)
+            append_events(error.withColumn("job_log_summary", fx.clean_message(F.col("job_log_summary"))), self.ledger_root, "job_errors")
+            raise
+        close("COMPLETED")
+
+    def extract(self, batch) -> None:
+        """Land the account combinations of the batch's window as headered CSV files with a sentinel each."""
+        stats = self.spark.read.parquet(current_version(self.spark, self.root, "row_counts")["location"])
+        plan = erp.bulk_chunk_plan(stats, read_table(self.spark, self.base_dir, "job_config"))
+        # Bulk tables are extracted in chunks of their configured size; a regular one in one chunk.
+        size = plan.filter(F.col("table_name") == erp.COMBOS).agg(F.min(F.col("hi") - F.col("lo"))).first()[0]
+        rows = erp.chunked_rows(
+            read_table(self.spark, self.base_dir, "code_combos"), "code_combination_id", "last_update_date", str(batch["start"]),
+            str(batch["end"]), size or 2**62, now()[:19], new_location(self.spark, "extract-stage"))
+        location = os.path.join(self.root, "landing", f"{erp.COMBOS}_UCM{batch['batch_id']}", uuid.uuid4().hex[:12])
+        land_extract(rows, location, erp.COMBOS, batch["batch_id"])
+        record_version(self.spark, self.root, f"landing/{erp.COMBOS}", location, batch["batch_id"])
+
+    def load(self, batch_id: int) -> None:
+        if self.landing_dir:
+            from sluice.streaming.jobs import landed_files
+
+            landed = landed_files(self.spark, self.landing_dir)
+        else:
+            landed = erp.landed(self.spark, self.base_dir)
+        merge_landed(self.spark, landed, self.root, batch_id, self.buckets)
+
+    def advance_watermark(self, batch_id: int) -> None:
+        """Write the parameter table with the extract start moved, once for each loaded batch."""
+        version = current_version(self.spark, self.root, "etl_params")
+        if version and version["batch_id"] >= batch_id:
+            return
+        params = self.params()
+        location = os.path.join(self.root, "etl_params", uuid.uuid4().hex[:12])
+        ledger.advanced_params(params, ledger.batch_state(self.events()), typed_params(params)).write.parquet(location)
+        record_version(self.spark, self.root, "etl_params", location, batch_id)
+
+    def finish(self, batch) -> None:
+        """Run what the ledger doesn't show as completed of a batch."""
+        batch_id = batch["batch_id"]
+        if not batch["extracted"]:
+            self.run_job(batch_id, "EXTRACT_INCR", "extract_code_combinations", lambda: self.extract(batch))
+        if not batch["loaded"]:
+            events = self.events()
+            opening = ledger.new_load_events(events, now()).filter(F.col("batch_id") == batch_id)
+            append_events(opening.unionByName(next_event(events, batch_id, "LOAD_INCR", "RUNNING")), self.ledger_root)
+            self.run_job(batch_id, "LOAD_INCR", "load_aging_period_lines", lambda: self.load(batch_id))
+        # A failed step raises before this, so the watermark never moves after it.
+        self.advance_watermark(batch_id)
+
+    def log_errors(self) -> None:
+        """Add the summaries of failed attempts that the error log doesn't hold yet."""
+        lines = read_table(self.spark, self.base_dir, "log_lines").select("log_path", "line_no", "line")
+        errors = ledger.error_rows(read_table(self.spark, self.base_dir, "job_events"), lines)
+        known = read_events(self.spark, self.ledger_root, "job_errors").select("job_id", "try_number").distinct()
+        append_events(errors.join(known, ["job_id", "try_number"], "left_anti"), self.ledger_root, "job_errors")
+
+    def run(self, as_of: str = AS_OF) -> DataFrame:
+        last = self.last_batch()
+        if last:
+            self.finish(last)
+        if last is None or last["end"] < datetime.fromisoformat(as_of) + timedelta(days=1):
+            self.open_extract(as_of)
+            self.finish(self.last_batch())
+        self.log_errors()
+        return aging_lines(self.spark, self.root)
+
+
+def land_extract(extract: DataFrame, location: str, table: str, batch_id: int) -> None:
+    """Write an extract's chunks as headered CSV, one folder for each chunk file
+    (``file_name=<TABLE>_UCM<batch>_<chunk>.csv``) with its data rows and its sentinel."""
+    name = F.concat(F.lit(f"{table}_UCM{batch_id}_"), F.col("chunk_no").cast("string"), F.lit(".csv"))
+    extract.withColumn("file_name", name).drop("chunk_no", "row_num").write.partitionBy("file_name").option(
+        "header", True).option("escape", '"').csv(location)
+
+
+def run_daily_cycle(spark: SparkSession, base_dir: str, root: str, as_of: str = AS_OF, landing_dir: str | None = None,
+                    buckets: int = TARGET_BUCKETS) -> DataFrame:
     """The daily INCR cycle over the source tables in ``base_dir``, writing under ``root``.
 
-    Steps: refresh the row-count table; open the INCR extract batch; extract the readable source
-    (account combinations) for the window, in chunks when it is bulk, landing one sentinel per
-    chunk; close the extract; open its load; merge the landed aging-line files into the target;
-    close the load; advance the watermark; record error summaries of failed jobs. A rerun with the
-    same ``root`` finds its batch COMPLETED in the ledger and does not load it again.
+    Steps: write the row-count table; open the extract batch; land the account combinations changed
+    in its window, in chunks when they are many; open the batch's load; merge landed aging-line files
+    that are new (from ``landing_dir``, or else the landed table in ``base_dir``); advance the
+    watermark; log the errors of failed jobs. Call it with the same ``root`` each day. A run first
+    finishes the batch that a failed one left open; for a day that is loaded it changes nothing.
     """
-    ledger_root = os.path.join(root, "ledger")
-    target = os.path.join(root, "aging_lines")
-    base_events = read_table(spark, base_dir, "batch_events")
-    own = read_events(spark, ledger_root)
-    events = base_events.unionByName(own)
-    done = own.filter((F.col("batch_name") == "LOAD_INCR") & (F.col("batch_status") == "COMPLETED")
-                      & (F.col("event_time") == _ts(as_of)))
-    if not done.isEmpty() and fs.exists(spark, target):
-        return spark.read.parquet(target).select(*AGING_LINE_NAMES)
-
-    stats = erp.source_stats(spark, base_dir, as_of)
-    stats.write.mode("overwrite").parquet(os.path.join(root, "row_counts"))
-
-    raw_params = read_table(spark, base_dir, "etl_params")
-    params = typed_params(raw_params)
-    opening = ledger.new_extract_events(params, events, as_of, tracks=("INCR",))
-    append_events(opening, ledger_root)
-    batch_id, start, end = opening.select("batch_id", "src_extr_start_date", "src_extr_end_date").first()
-
-    combos = read_table(spark, base_dir, "code_combos")
-    plan = erp.bulk_chunk_plan(stats, read_table(spark, base_dir, "job_config"))
-    # Bulk tables are extracted in chunks of their configured size; a regular one in one chunk.
-    m = plan.filter(F.col("table_name") == erp.COMBOS).agg(F.min(F.col("hi") - F.col("lo"))).first()[0]
-    chunk = int(m) if m else 2 ** 62
-    # A single writer assigns job ids after the greatest one in the ledger.
-    jobs_seen = read_table(spark, base_dir, "job_events").unionByName(read_events(spark, ledger_root, "job_events"))
-    next_job = (jobs_seen.agg(F.max("job_id")).first()[0] or 0) + 1
-    landing = os.path.join(root, "landing")
-
-    def extract_step():
-        extract = erp.chunked_extract(combos, "code_combination_id", "last_update_date", str(start), str(end), chunk,
-                                      as_of, new_location(spark, "extract-stage"))
-        return land_extract(extract, landing, erp.COMBOS, batch_id)
-
-    run_job(spark, ledger_root, next_job, batch_id, "EXTRACT_INCR", "extract_code_combinations", extract_step,
-            "ERP.CODE_COMBINATIONS", landing, as_of)
-    one = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-    append_events(batch_events_for(one, "EXTRACT_INCR", "COMPLETED", "INCR", as_of), ledger_root)
-
-    events = base_events.unionByName(read_events(spark, ledger_root))
-    append_events(ledger.new_load_events(events, as_of).filter(F.col("batch_id") == batch_id), ledger_root)
-    # A failed load raises here, so the watermark below is never moved after it.
-    run_job(spark, ledger_root, next_job + 1, batch_id, "LOAD_INCR", "load_aging_period_lines",
-            lambda: run_incremental_load(spark, read_table(spark, base_dir, "aging_lines_landed"), target, ledger_root,
-                                         as_of=as_of),
-            "landing/AGING_PERIOD_LINES", "ODS_INCR.AGING_PERIOD_LINES", as_of)
-
-    batches = ledger.batch_state(base_events.unionByName(read_events(spark, ledger_root)))
-    new_params = ledger.advanced_params(raw_params, batches, params, load_ok=True)
-    new_params.write.parquet(new_location(spark, "etl_params"))
-
-    lines = read_table(spark, base_dir, "log_lines").select("log_path", "line_no", "line")
-    errors = ledger.error_rows(read_table(spark, base_dir, "job_events"), lines)
-    errors.write.mode("append").parquet(os.path.join(ledger_root, "job_errors"))
-    return spark.read.parquet(target).select(*AGING_LINE_NAMES)
+    return DailyCycle(spark, base_dir, root, landing_dir, buckets).run(as_of)
 
 
 def daily_erp_cycle(spark: SparkSession, base_dir: str) -> DataFrame:

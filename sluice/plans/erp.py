@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice import functions as fx
 from sluice.operators.dedup import latest_per_key
-from sluice.operators.extract import add_sentinel, chunk_ranges, delta_filter, number_rows
+from sluice.operators.extract import add_sentinel, chunk_ranges, delta_filter, number_rows, sentinel_values
 from sluice.operators.graph import resolve_links
 from sluice.operators.merge import merge_upsert
 from sluice.plans.config import typed_params
@@ -68,10 +68,7 @@ def incremental_load_aging_lines(spark: SparkSession, base_dir: str) -> DataFram
     """INCR load of every landed chunk file into the aging-line target."""
     from sluice.plans.cycles import run_incremental_load
 
-    target = new_location(spark, "aging_lines")
-    ledger = new_location(spark, "ledger")
-    run_incremental_load(spark, landed(spark, base_dir), target, ledger)
-    return spark.read.parquet(target).select(*AGING_LINE_NAMES)
+    return run_incremental_load(spark, landed(spark, base_dir), new_location(spark, "aging_lines"))
 
 
 def first_landed_batch(lines: DataFrame):
@@ -302,6 +299,33 @@ EXTRACT_AS_OF = "2024-04-01 00:11:00"
 EXTRACT_CHUNK_ROWS = 200
 
 
+def staged_window(source: DataFrame, key: str, version: str, begin: str, end: str, location: str) -> DataFrame:
+    """The change window of ``source``, numbered gaplessly by its unique key and written sorted by
+    ``row_num``: a filter on row numbers reads only the files of its range."""
+    numbered = number_rows(delta_filter(source, version, begin, end), key)
+    numbered.repartitionByRange("row_num").sortWithinPartitions("row_num").write.parquet(location)
+    return source.sparkSession.read.schema(numbered.schema).parquet(location)
+
+
+def dates_as_text(df: DataFrame) -> DataFrame:
+    """Every timestamp column as ``MM-dd-yyyy HH-mm-ss`` text."""
+    return df.withColumns({f.name: F.date_format(f.name, fx.ERP_TS_FILE_FORMAT) for f in df.schema.fields
+                           if f.dataType.typeName() in ("timestamp_ntz", "timestamp")})
+
+
+def chunked_rows(source: DataFrame, key: str, version: str, begin: str, end: str, chunk_rows: int, as_of: str,
+                 location: str, audit_cols=("creation_date", "last_update_date")) -> DataFrame:
+    """The whole rows of a change window with ``row_num`` and ``chunk_no``, and one sentinel for each
+    chunk: what ``delta_extract`` returns, dealt into chunks of ``chunk_rows``."""
+    staged = staged_window(source, key, version, begin, end, location)
+    chunks = max(1, -(-staged.count() // chunk_rows))
+    values = sentinel_values(staged.schema, as_of, audit_cols, "row_num")
+    sentinels = source.sparkSession.range(1, chunks + 1).select(
+        *[values[c].alias(c) for c in staged.columns], F.col("id").alias("chunk_no"))
+    rows = staged.withColumn("chunk_no", fx.ceil_div(F.col("row_num"), F.lit(chunk_rows)))
+    return dates_as_text(rows.unionByName(sentinels))
+
+
 def chunked_extract(source: DataFrame, key: str, version: str, begin: str, end: str, chunk_rows: int,
                     as_of: str, location: str) -> DataFrame:
     """Extract the change window of ``source`` as consecutive row-number chunks, each with its own
@@ -312,10 +336,7 @@ def chunked_extract(source: DataFrame, key: str, version: str, begin: str, end:
     of chunks takes the same single pass.
     """
     spark = source.sparkSession
-    window = delta_filter(source.select(key, version), version, begin, end)
-    numbered = number_rows(window, key)
-    numbered.repartitionByRange("row_num").sortWithinPartitions("row_num").write.parquet(location)
-    staged = spark.read.parquet(location)
+    staged = staged_window(source.select(key, version), key, version, begin, end, location)
     n = staged.count()
     chunks = max(1, -(-n // chunk_rows))
     text = F.date_format(version, fx.ERP_TS_FILE_FORMAT)
@@ -339,9 +360,7 @@ def delta_extract(source: DataFrame, key: str, version: str, begin: str, end: st
     keep = (F.col("row_num") == 0) | (F.col("row_num") >= lo)
     if hi is not None:
         keep = (F.col("row_num") == 0) | ((F.col("row_num") >= lo) & (F.col("row_num") < hi))
-    text = {f.name: F.date_format(f.name, fx.ERP_TS_FILE_FORMAT) for f in source.schema.fields
-            if f.dataType.typeName() in ("timestamp_ntz", "timestamp")}
-    return numbered.filter(keep).withColumns(text).drop("row_num")
+    return dates_as_text(numbered.filter(keep)).drop("row_num")
 
 
 def delta_extract_code_combos(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,6 +40,15 @@ def ensure_table(spark: SparkSession, location: str, schema_ddl: str, partition_
     return name
 
 
+def open_bucketed(spark: SparkSession, location: str, key: str, buckets: int) -> DataFrame:
+    """The table bucketed and sorted by ``key`` at ``location``, registered with that layout if the
+    catalog doesn't know it, so joins on the key don't shuffle it."""
+    name = table_name(location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl(spark.read.parquet(location))}) USING parquet LOCATION '{location}' "
+              f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS")
+    return spark.table(name)
+
+
 def schema_ddl(df: DataFrame, first=()) -> str:
     """DDL of a frame's columns with the ``first`` columns moved to the end (partition columns come
     last in a partitioned table)."""

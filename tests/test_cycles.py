@@ -9,32 +9,107 @@ import pytest
 from pyspark.sql import functions as F
 
 from tables import data_dir
+from sluice import functions as fx
 from sluice.plans import crm, cycles, erp, ledger
 from sluice.plans.config import typed_params
 from sluice.schemas import AGING_LINE_NAMES
+from sluice.sources import warehouse
 from sluice.sources.tables import read_table
 
 
-def test_daily_cycle_restart_does_not_reload(spark, tmp_path):
-    base = data_dir("sf0.001")
+def batch_rows(spark, root):
+    """(batch id, name, status, window start, window end) of every batch the cycle ran."""
+    own = ledger.batch_state(cycles.read_events(spark, os.path.join(root, "ledger")))
+    return [(r[0], r[1], r[2], str(r[3]), str(r[4])) for r in own.select(
+        "batch_id", "batch_name", "status", "src_extr_start_date", "src_extr_end_date").orderBy("batch_id", "batch_name").collect()]
+
+
+def watermark(cycle):
+    rows = cycle.params().filter("track = 'INCR' AND parameter_name = 'SRC_EXTRACT_START_DATE'").collect()
+    return [r["value"] for r in rows]
+
+
+def landed_until(spark, tmp_path, last_batch):
+    """The test tables, with only the aging-line files up to ``last_batch`` landed."""
+    base = tmp_path / f"until-{last_batch}"
+    base.mkdir()
+    for name in os.listdir(data_dir("sf0.001")):
+        if name != "aging_lines_landed.parquet":
+            os.symlink(os.path.join(data_dir("sf0.001"), name), base / name)
+    lines = read_table(spark, data_dir("sf0.001"), "aging_lines_landed")
+    lines.filter(fx.batch_from_file("file_name") <= last_batch).write.parquet(str(base / "aging_lines_landed.parquet"))
+    return str(base)
+
+
+def test_daily_cycle_over_three_days(spark, tmp_path):
     root = str(tmp_path / "erp")
-    first = sorted(cycles.run_daily_cycle(spark, base, root).collect())
-    events = cycles.read_events(spark, os.path.join(root, "ledger"))
-    loads = events.filter((F.col("batch_name") == "LOAD_INCR") & (F.col("batch_status") == "COMPLETED")).count()
-    second = sorted(cycles.run_daily_cycle(spark, base, root).collect())
-    again = cycles.read_events(spark, os.path.join(root, "ledger"))
-    assert first == second
-    assert again.count() == events.count() and loads > 0
+    # The greatest id in the given ledger is 8001, its last extract ended on June 4th at 00:11, the lookback is 3 days.
+    expected = []
+    days = [("2024-07-01", "2024-06-01 00:11:00", "2024-07-02 00:00:00", "2024-06-29 00:00:00", 1002),
+            ("2024-07-02", "2024-06-29 00:00:00", "2024-07-03 00:00:00", "2024-06-30 00:00:00", 1004),
+            ("2024-07-03", "2024-06-30 00:00:00", "2024-07-04 00:00:00", "2024-07-01 00:00:00", 1007)]
+    for k, (day, start, end, moved, last) in enumerate(days):
+        base = landed_until(spark, tmp_path, last)
+        rows = cycles.run_daily_cycle(spark, base, root, f"{day} 00:00:00", buckets=3 + k)
+        expected += [(8002 + k, name, "COMPLETED", start, end) for name in ("EXTRACT_INCR", "LOAD_INCR")]
+        assert batch_rows(spark, root) == expected
+        assert watermark(cycles.DailyCycle(spark, base, root)) == [moved]
+        whole = erp.merged_lines(erp.staged_lines(read_table(spark, base, "aging_lines_landed")))
+        assert rows.exceptAll(whole).isEmpty() and whole.exceptAll(rows).isEmpty()
+        # As in a new process, the catalog forgets the table.
+        spark.sql(f"DROP TABLE {warehouse.table_name(cycles.current_version(spark, root, 'aging_lines')['location'])}")
+    errors = cycles.read_events(spark, os.path.join(root, "ledger"), "job_errors")
+    assert errors.count() == errors.select("job_id", "try_number").distinct().count() > 0
+    # A rerun for a loaded day changes nothing.
+    events = cycles.read_events(spark, os.path.join(root, "ledger")).count()
+    cycles.run_daily_cycle(spark, base, root, "2024-07-03 00:00:00")
+    assert cycles.read_events(spark, os.path.join(root, "ledger")).count() == events
+
+
+def test_restart_resumes_failed_load(spark, tmp_path, monkeypatch):
+    base, root = data_dir("sf0.001"), str(tmp_path / "erp")
+    cycle = cycles.DailyCycle(spark, base, root)
+    before = watermark(cycle)
+
+    def fail(*_):
+        raise RuntimeError("no space")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(cycles.DailyCycle, "load", fail)
+        with pytest.raises(RuntimeError):
+            cycle.run()
+    window = ("2024-06-01 00:11:00", "2024-07-02 00:00:00")
+    assert batch_rows(spark, root) == [(8002, "EXTRACT_INCR", "COMPLETED", *window), (8002, "LOAD_INCR", "FAILED", *window)]
+    assert watermark(cycle) == before
+    cycle.run()
+    assert batch_rows(spark, root) == [(8002, "EXTRACT_INCR", "COMPLETED", *window), (8002, "LOAD_INCR", "COMPLETED", *window)]
+    assert watermark(cycle) == ["2024-06-29 00:00:00"]
+
+
+def test_landed_extract_equals_delta_extract(spark, tmp_path):
+    combos = read_table(spark, data_dir("sf0.001"), "code_combos")
+    args = (combos, "code_combination_id", "last_update_date", erp.EXTRACT_BEGIN, erp.EXTRACT_END)
+    whole = erp.delta_extract(*args, erp.EXTRACT_AS_OF)
+    n = whole.count() - 1
+    for size in (max(1, n // 3), 2**62):
+        chunks = -(-n // size)
+        out = str(tmp_path / f"landed-{size}")
+        cycles.land_extract(erp.chunked_rows(*args, size, erp.EXTRACT_AS_OF, f"{out}-stage"), out, erp.COMBOS, 7)
+        back = spark.read.schema(whole.schema.add("file_name", "string")).option("header", True).option("escape", '"').csv(out)
+        names = {r[0] for r in back.select("file_name").distinct().collect()}
+        assert names == {f"CODE_COMBINATIONS_UCM7_{k}.csv" for k in range(1, chunks + 1)}
+        data, sentinel = F.col("code_combination_id") != -1, F.col("code_combination_id") == -1
+        back_rows = back.drop("file_name")
+        assert back_rows.filter(sentinel).count() == chunks
+        assert back_rows.filter(data).exceptAll(whole.filter(data)).isEmpty() and back_rows.filter(data).count() == n
+        assert back_rows.filter(sentinel).distinct().exceptAll(whole).isEmpty()
 
 
 def test_incremental_rerun_leaves_target_unchanged(spark, tmp_path):
     lines = read_table(spark, data_dir("odd"), "aging_lines_landed")
-    ledger_root = str(tmp_path / "ledger")
-    one = cycles.run_incremental_load(spark, lines, str(tmp_path / "v1"), ledger_root)
-    two = cycles.run_incremental_load(spark, lines, str(tmp_path / "v2"), ledger_root, previous=one)
-    a = spark.read.parquet(one).select(*AGING_LINE_NAMES)
-    b = spark.read.parquet(two).select(*AGING_LINE_NAMES)
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    one = cycles.run_incremental_load(spark, lines, str(tmp_path))
+    two = cycles.run_incremental_load(spark, lines, str(tmp_path))
+    assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty() and not one.isEmpty()
 
 
 def test_batch_by_batch_equals_all_at_once(spark, tmp_path):
