@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import salted_join
-
 
 def latest_per_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     """Keep the first row of each key under ``order`` (a total order makes the pick deterministic).
@@ -49,17 +47,12 @@ def delete_oldest_versions(df: DataFrame, keys, version: str = "update_time") ->
     key's current least non-null version.
 
     Closed form: rank the distinct non-null versions from 1; a row survives when its version is null
-    or its rank exceeds n-1. Since ranks never exceed d (distinct versions) and d <= n, a non-null
-    row survives only when d == n (all versions distinct, none null) and it holds the greatest one.
-    The per-key statistics are a partial (map-side combined) aggregate, joined back on the key.
+    or its rank exceeds n-1. Ranks never exceed the number of distinct versions, so besides rows
+    without a version a key keeps one row at most: its newest, if all n versions are distinct. One
+    map-side combined aggregate finds it.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct(F.col(version)).alias("_d"),
-        F.max(version).alias("_max"),
-    )
-    # One key may hold a large share of the rows: the join back to its statistics is salted.
-    spread = [c for c in df.columns if c not in keys] or list(keys)
-    joined = salted_join(df, stats, list(keys), "inner", spread_by=spread)
-    keep = F.col(version).isNull() | ((F.col("_d") == F.col("_n")) & (F.col(version) == F.col("_max")))
-    return joined.filter(keep).select(*df.columns)
+    rest = [c for c in df.columns if c not in keys]
+    newest = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct(version).alias("_d"), F.max_by(F.struct(*rest), version).alias("_row"))
+    newest = newest.filter(F.col("_n") == F.col("_d")).select(*keys, "_row.*").select(*df.columns)
+    return newest.unionByName(df.filter(F.col(version).isNull()))

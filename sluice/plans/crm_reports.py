@@ -8,6 +8,7 @@ organization owns a tenth of all deals) cheap.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,11 +95,13 @@ def run_deal_quarantine(spark: SparkSession, raw: DataFrame, quarantine: str):
 
     Bad rows (whole records plus their reason) are appended to the quarantine table at
     ``quarantine``; returns the good rows for the snapshot job and the run report's count of
-    quarantined rows per reason.
+    quarantined rows per reason. Each row carries the ``run`` that set it aside.
     """
     good, bad = split_quarantine(raw)
+    run = uuid.uuid4().hex
+    bad = bad.withColumn("run", F.lit(run))
     bad.write.mode("append").parquet(quarantine)
-    kept = spark.read.schema(bad.schema).parquet(quarantine)
+    kept = spark.read.schema(bad.schema).parquet(quarantine).filter(F.col("run") == run)
     report = kept.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     return good, report
 
@@ -293,8 +296,10 @@ def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
     def refs(df, source, field, kind, keys):
         r = df.select(F.lit(source).alias("source_entity"), "tenant", "id", F.lit(kind).alias("ref_kind"),
                       fx.unwrap_ref(field).alias("ref_id")).filter(F.col("ref_id").isNotNull())
-        # One organization can be referenced by a large share of all deals: salt the anti-join.
-        return salted_join(r, keys, ["tenant", "ref_id"], "left_anti", spread_by=["tenant", "id"])
+        # Only distinct references meet the key list; the few missing ones then find their rows,
+        # salted, as one of them can be named by a large share of all rows.
+        missing = r.select("tenant", "ref_id").distinct().join(keys, ["tenant", "ref_id"], "left_anti")
+        return salted_join(r, missing, ["tenant", "ref_id"], "left_semi", spread_by=["tenant", "id"])
 
     return _union([
         refs(deals, "deals", "org_id", "org", org_keys),

@@ -1,6 +1,12 @@
--- Recompute only the aging periods with a line changed since :since; keep the others as they were.
-WITH touched AS (
-  SELECT DISTINCT aging_period_id FROM IDENTIFIER(:lines) WHERE last_update_date >= :since
+-- Recompute only the aging periods that a line changed since :since belongs to, or belonged to in
+-- the table as it was (:before); keep the others as they were.
+WITH changed AS (
+  SELECT aging_period_line_id, aging_period_id FROM IDENTIFIER(:lines) WHERE last_update_date >= :since
+),
+touched AS (
+  SELECT aging_period_id FROM changed
+  UNION
+  SELECT b.aging_period_id FROM IDENTIFIER(:before) b LEFT SEMI JOIN changed c ON b.aging_period_line_id = c.aging_period_line_id
 ),
 fresh AS (
   SELECT l.aging_period_id,

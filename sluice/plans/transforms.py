@@ -62,16 +62,19 @@ def sql_transform_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aging-period summary built the way a daily INCR run builds it: the previous summary (FULL
     script over the lines as they were before the last window) refreshed by the INCR script for
     the periods changed since that window's start."""
-    lines = erp.merged_lines(erp.staged_lines(read_table(spark, base_dir, "aging_lines_landed")))
+    staged = erp.staged_lines(read_table(spark, base_dir, "aging_lines_landed"))
+    lines = erp.merged_lines(staged)
     batches = ledger.batch_state(read_table(spark, base_dir, "batch_events"))
     since = spark.range(1).select(last_extract_start(batches).alias("s")).first()["s"]
     params = typed_params(read_table(spark, base_dir, "etl_params")).filter(F.col("track") == "INCR")
     load_type = params.first()["load_type"]
-    before = lines.filter(F.col("last_update_date") < F.lit(since))
+    # The newest versions from before the window; a line without a date was there all along.
+    before = erp.merged_lines(staged.filter(F.coalesce(F.col("last_update_date") < F.lit(since), F.lit(True))))
     previous = sql_transform(spark, "aging_period_summary", "FULL", {"lines": before}, {})
     if load_type == "FULL":
         return sql_transform(spark, "aging_period_summary", "FULL", {"lines": lines}, {})
-    return sql_transform(spark, "aging_period_summary", "INCR", {"lines": lines, "previous": previous}, {"since": since})
+    return sql_transform(spark, "aging_period_summary", "INCR", {"lines": lines, "before": before, "previous": previous},
+                         {"since": since})
 
 
 def headcount(persons: DataFrame, start, end) -> DataFrame:
