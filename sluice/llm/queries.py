@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import benchmark_leaks, language_id, license_scans, page_text, piece_encoding, quality_rules, secrets, similarity_join, token_counts, toxicity
+from sluice.llm import (benchmark_leaks, id_archive, language_id, license_scans, page_text, periodic_runs, phrases, piece_encoding,
+                        quality_rules, secrets, similarity_join, token_counts, toxicity)
+from sluice.session import new_location
 from sluice.sources.tables import table_path
 
 
@@ -89,3 +91,29 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = docs.select(F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path"), "text")
     return license_scans.scan_licenses(files).select(
         F.element_at(F.split("path", "/"), -1).cast("long").alias("doc_id"), "license", "cosine", "inherited_from")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs, least=12)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
+        F.expr("-longest.less * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def archived_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from an archive of all documents."""
+    path = new_location(spark, "id-archive")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    id_archive.write_archive(_table(spark, sf_dir, "documents"), path, tokenizer, end_id=2)
+    return id_archive.read_archive(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"), least=30, top=2000)

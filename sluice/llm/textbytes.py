@@ -54,9 +54,12 @@ def blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; a word never reaches into the next text."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; a word never reaches into the next text.
+
+    ``separators`` marks the byte values that end a word.
+    """
+    inside = ~separators[data]
     edge = np.empty(len(data) + 1, dtype=bool)
     edge[0] = edge[-1] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1]) if len(data) else None
