@@ -4,8 +4,9 @@ Every word opens one window of the longest length, padded where its piece of tex
 these windows is enough: a shorter phrase opens as many windows as it occurs, so a rollup over the
 window's columns sums its count from the longer ones.
 
-A phrase can't be frequent if two of its neighbouring words rarely meet. Pairs are counted first, as
-single numbers, and windows end where a rare pair would follow. Few distinct windows remain.
+A phrase can't be frequent if some part of it is rare. So words, pairs and triples are counted first,
+as single numbers, each only where its own parts are frequent, and windows end before a word that
+would make them rare. Few distinct windows remain.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from sluice.llm.textbytes import LOWER, blocks, mix, slices, word_hashes, word_s
 
 #: Most words in a phrase.
 LONGEST = 4
-#: Size of the filters for frequent pairs and wanted words, in bits as a power of two. A filter lets some others pass; that costs time, not results.
+#: Size of the filters for frequent runs and wanted words, in bits as a power of two. A filter lets some others pass; that costs time, not results.
 FILTER_BITS = 25
 
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -51,16 +52,35 @@ def _seeds(names: list[str]) -> np.ndarray:
     return np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], dtype=np.uint64)
 
 
-def _pair_keys(names: list[str], langs: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A number for each word with the next one, in its language."""
-    return mix(mix(words[:-1] ^ mix(_seeds(names))[langs[:-1]]) + words[1:]) if len(words) else words
+def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
+    """The value ``steps`` places further on, 0 past the end."""
+    return np.concatenate((values[steps:], np.zeros(min(steps, len(values)), values.dtype)))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for names, langs, words, follows, _, _ in _texts(batch):
-            keys, counts = np.unique(_pair_keys(names, langs, words)[follows[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+def _runs(names: list[str], langs: np.ndarray, words: np.ndarray, follows: np.ndarray, filters: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one word, two words and so on, up to one more than there are filters: a key of the run
+    that opens at each word, and whether it can be frequent. It can't if a shorter run inside it is not."""
+    key, possible, out = mix(words ^ mix(_seeds(names))[langs]), np.ones(len(words), dtype=bool), []
+    for size in range(1, len(filters) + 2):
+        if size > 1:
+            key = mix(key + _ahead(words, size - 1))
+            possible = possible & _ahead(possible, 1) & follows
+        if size <= len(filters):
+            possible = possible & _passes(key, filters[size - 1])
+        out.append((key, possible))
+    return out
+
+
+def _run_counts(filters: list[np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for names, langs, words, follows, _, _ in _texts(batch):
+                if len(words):
+                    key, possible = _runs(names, langs, words, follows, filters)[-1]
+                    keys, counts = np.unique(key[possible], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+    return run
 
 
 def _passes(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -79,18 +99,14 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def _windows(frequent: np.ndarray):
+def _windows(filters: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for names, langs, words, follows, _, _ in _texts(batch):
                 if not len(words):
                     continue
-                follows[:-1] &= _passes(_pair_keys(names, langs, words), frequent)
-                columns, inside = [words], np.ones(len(words), dtype=bool)
-                for k in range(1, LONGEST):
-                    inside = inside & np.append(follows[k - 1 :], np.zeros(min(k - 1, len(words)), bool))[: len(words)]
-                    lead = np.append(words[k:], np.zeros(min(k, len(words)), np.uint64))
-                    columns.append(np.where(inside, lead, np.uint64(_PAD)))
+                runs = _runs(names, langs, words, follows, filters)
+                columns = [np.where(possible, _ahead(words, k), np.uint64(_PAD)) for k, (_, possible) in enumerate(runs)]
                 key = mix(_seeds(names))[langs]
                 for column in columns:
                     key = mix(key + column)
@@ -104,7 +120,7 @@ def _windows(frequent: np.ndarray):
 
 def _spellings(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for _, _, words, _, data, spans in _texts(batch):
                 hits = np.flatnonzero(_passes(words >> np.uint64(1), wanted))
                 keys, first = np.unique(words[hits], return_index=True)
@@ -122,11 +138,12 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     The row with 0 words has the number of all words of the language.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    pairs = texts.mapInArrow(lambda batches: _pairs(slices(batches)), "key long, n long")
-    frequent = _filter(pairs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
-    windows = _windows(frequent)
-    counted = texts.mapInArrow(lambda batches: windows(slices(batches)),
-                               "lang string, w0 long, w1 long, w2 long, w3 long, n long").groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    filters: list[np.ndarray] = []
+    for _ in range(LONGEST - 1):
+        runs = texts.mapInArrow(_run_counts(filters), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        filters = [*filters, _filter(runs.filter(F.col("n") >= least))]
+    windows = texts.mapInArrow(_windows(filters), "lang string, w0 long, w1 long, w2 long, w3 long, n long")
+    counted = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     # grouping_id has a bit for each column that was summed over, so its bits tell a phrase's length.
     sums = counted.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), (F.lit(LONGEST) - F.bit_count(F.grouping_id())).alias("words"))
     last = F.element_at(F.array(F.lit(1), *_WORDS), F.greatest(F.col("words"), F.lit(0)) + 1)
@@ -177,9 +194,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> DataFrame
     best = stored(kept.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("place") <= top).drop("place"), "phrases")
     words = best.select("lang", "phrase", F.posexplode("phrase").alias("at", "word")).filter(F.col("word") != _PAD)
     wanted = _filter(words.select(F.shiftrightunsigned("word", 1).alias("key")).distinct())
-    spell = _spellings(wanted)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    spelled = texts.mapInArrow(lambda batches: spell(slices(batches)), "word long, spelling string").groupBy("word").agg(
+    spelled = texts.mapInArrow(_spellings(wanted), "word long, spelling string").groupBy("word").agg(
         F.min("spelling").alias("spelling"))
     named = words.join(spelled, "word").groupBy("lang", "phrase").agg(F.sort_array(F.collect_list(F.struct("at", "spelling"))).alias("parts"))
     result = best.join(named, ["lang", "phrase"]).join(totals, "lang").withColumn("phrase", F.array_join("parts.spelling", " "))
