@@ -1,4 +1,4 @@
-"""Following single-valued links (an id pointing at another id) to their end."""
+"""Graphs held as edge tables: following single-valued links to their end, and connected components."""
 
 from __future__ import annotations
 
@@ -94,3 +94,33 @@ def resolve_links(nodes: DataFrame, id_col: str, link_col: str) -> DataFrame:
         F.lit("cycle").alias("outcome"),
     )
     return ended.unionByName(cycled)
+
+
+def _component_state(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    kept = edges.filter("a != b").distinct().checkpoint(eager=True)
+    return kept, tuple(kept.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (a, b) with the smallest node it can reach: (id, component).
+
+    Nodes are of any type that Spark can order, structs included. Each round hangs every node's
+    larger neighbours, then its smaller ones, onto the smallest node around it, until only stars are
+    left; the rounds grow with the logarithm of the longest chain. A node's minimum is a partial
+    aggregate that is joined back, so no neighbourhood is ever gathered in one place. Nodes without
+    an edge to another node don't appear. Rows with a null end are ignored.
+    """
+    work_root(edges.sparkSession)
+    edges, before = _component_state(edges.select("a", "b").dropna())
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.when(F.col("m") < F.col("a"), F.col("m")).otherwise(F.col("a")).alias("m"))
+        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
+        edges, after = _component_state(small)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

@@ -21,6 +21,7 @@ from sluice.operators.merge import merge_upsert, new_rows
 from sluice.schemas import DEALS, ENTITIES, ORGANIZATIONS, PERSONS, PRODUCTS, Entity
 from sluice.session import new_location
 from sluice.sources import fs, warehouse
+from sluice.sources.rest import recorded_records
 from sluice.sources.tables import read_table
 
 KEY = ["tenant", "slice", "id"]
@@ -64,11 +65,12 @@ def conform(df: DataFrame, entity: Entity, lead=("tenant", "slice")) -> DataFram
     return df.select(*exprs)
 
 
-def snapshot_order(entity: Entity, across_slices: bool = False):
+def snapshot_order(entity: Entity, across_slices: bool = False, scans: bool = False):
     """Newest row wins: greatest update_time (null lowest), later fetched_at, greater page_start,
-    greater page_pos; then slice (when picking across slices) and pull_status ascending."""
+    greater page_pos; then slice (when picking across slices) and pull_status ascending; then, with
+    ``scans``, the greater scan_id."""
     asc = (("slice",) if across_slices else ()) + (("pull_status",) if entity.status_pulls else ())
-    return newest_first("update_time", ("fetched_at", "page_start", "page_pos"), asc)
+    return newest_first("update_time", ("fetched_at", "page_start", "page_pos"), asc) + ([F.col("scan_id").desc()] if scans else [])
 
 
 def pulls(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
@@ -88,8 +90,9 @@ def union_pulls(*pulled: DataFrame | None) -> DataFrame:
 
 
 def snapshot(entity: Entity, pulled: DataFrame) -> DataFrame:
-    """One conformed row per (tenant, slice, id): the newest pulled version."""
-    return conform(latest_per_key(pulled, KEY, snapshot_order(entity)), entity)
+    """One conformed row per (tenant, slice, id): the newest pulled version. Pulls of several scans
+    may carry a ``scan_id``, which settles what is equal otherwise."""
+    return conform(latest_per_key(pulled, KEY, snapshot_order(entity, scans="scan_id" in pulled.columns)), entity)
 
 
 def current(entity: Entity, pulled: DataFrame) -> DataFrame:
@@ -155,6 +158,25 @@ def sync_deals(spark: SparkSession, base_dir: str) -> DataFrame:
     return _snapshot_query(spark, base_dir, DEALS)
 
 
+def recorded_deals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deal records of all complete scans among the recorded API responses, typed like a pull."""
+    schema = DEALS.pull_schema().split("`pull_status` string, ", 1)[1]
+    return recorded_records(read_table(spark, base_dir, "api_pages"), schema)
+
+
+def pull_deals_from_api(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole deal pull: follow every scan's pages, then run the snapshot job over their records.
+
+    All pages are read, and the records staged, before any tenant's or slice's table changes. The
+    staged rows of each tenant are in the ``pull_report`` table beside the deals.
+    """
+    root = new_location(spark, "deal-pull")
+    counts = run_snapshot(spark, DEALS, recorded_deals(spark, base_dir).checkpoint(eager=True), os.path.join(root, "deals"))
+    feed_counts(DEALS, counts).groupBy("entity", "tenant_label").agg(F.sum("staged_rows").alias("staged_rows")).write.parquet(
+        os.path.join(root, "pull_report"))
+    return warehouse.read_table(spark, os.path.join(root, "deals"), ["tenant", "slice"] + DEALS.columns)
+
+
 def sync_organizations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Organization snapshot: owner kept as JSON text."""
     return _snapshot_query(spark, base_dir, ORGANIZATIONS)
@@ -426,3 +448,33 @@ def _crm_sync_all_sql() -> str:
 
 
 CRM_SYNC_ALL_SQL = _crm_sync_all_sql()
+
+_FOLLOWING_SQL = (
+    "CASE WHEN json_extract_string(body, '$.additional_data.pagination.more_items_in_collection') = 'true' "
+    "THEN CAST(json_extract_string(body, '$.additional_data.pagination.next_start') AS BIGINT) END"
+)
+_API_RECORDS_SQL = (
+    f"WITH RECURSIVE pages AS (SELECT scan_id, start, any_value(body) AS body, {_FOLLOWING_SQL.replace('body', 'any_value(body)')} AS following, "
+    "any_value(tenant) AS tenant, any_value(slice) AS slice, any_value(pull_status) AS pull_status, any_value(fetched_at) AS fetched_at "
+    "FROM api_pages GROUP BY scan_id, start), reached AS (SELECT * FROM pages WHERE start = 0 UNION SELECT p.* FROM reached r JOIN pages p "
+    "ON p.scan_id = r.scan_id AND p.start = r.following AND r.following > r.start), "
+    "whole AS (SELECT * FROM reached WHERE scan_id NOT IN (SELECT scan_id FROM reached WHERE coalesce(json_type(body, '$.data'), 'NULL') = 'NULL')) "
+    "SELECT scan_id, tenant, slice, pull_status, fetched_at, start AS page_start, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS page_pos, "
+    "unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS r FROM whole"
+)
+
+
+def _sql_member(name: str, dtype: str) -> str:
+    """A record's manifest column: references keep their number or ``value``, the rest is cast."""
+    if name in DEALS.unwrap:
+        text = f"json_extract_string(r, '$.{name}')"
+        return f"coalesce(TRY_CAST({text} AS BIGINT), TRY_CAST(json_extract_string(r, '$.{name}.value') AS BIGINT)) AS {name}"
+    kind = {"timestamp_ntz": "TIMESTAMP", "string": "VARCHAR"}.get(dtype, dtype.upper())
+    return f"CAST(json_extract_string(r, '$.{name}') AS {kind}) AS {name}"
+
+
+PULL_DEALS_FROM_API_SQL = (
+    f"SELECT tenant, slice, {', '.join(_sql_member(*c) for c in DEALS.manifest)} FROM ({_API_RECORDS_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY tenant, slice, CAST(json_extract_string(r, '$.id') AS BIGINT) ORDER BY "
+    "CAST(json_extract_string(r, '$.update_time') AS TIMESTAMP) DESC NULLS LAST, fetched_at DESC, page_start DESC, page_pos DESC, pull_status ASC, scan_id DESC) = 1"
+)

@@ -226,8 +226,8 @@ def owner_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def deal_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct deal version with its validity interval (type-2 history)."""
+def deal_versions(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """One row per distinct deal version: tenant, id, the times it holds from and to, and ``columns`` of its winning row."""
     raw = pulls(spark, base_dir, DEALS).filter(F.col("update_time").isNotNull())
     order = dedup.newest_first("fetched_at", ("page_start", "page_pos"), ("slice", "pull_status"))
     versions = dedup.latest_per_key(raw, ["tenant", "id", "update_time"], order).withColumn(
@@ -238,11 +238,13 @@ def deal_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     firsts = versions.groupBy("tenant", "id", "day").agg(F.min("update_time").alias("first"))
     next_day = firsts.withColumn("next_first", F.lead("first").over(Window.partitionBy("tenant", "id").orderBy("day")))
     joined = versions.withColumn("in_day", in_day).join(next_day.drop("first"), ["tenant", "id", "day"])
-    nxt = F.coalesce(F.col("in_day"), F.col("next_first"))
-    return joined.select(
-        "tenant", "id", F.col("update_time").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"), "status", "stage_id", "value",
-    )
+    return joined.select("tenant", "id", F.col("update_time").alias("valid_from"), F.coalesce("in_day", "next_first").alias("valid_to"), *columns)
+
+
+def deal_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct deal version with its validity interval (type-2 history)."""
+    versions = deal_versions(spark, base_dir, "status", "stage_id", "value")
+    return versions.select("tenant", "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "status", "stage_id", "value")
 
 
 def date_slices(update_time, as_of: str = AS_OF_DATE):

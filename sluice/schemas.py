@@ -215,7 +215,14 @@ def ddl(columns) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in columns)
 
 
+#: One recorded response of the CRM's REST API per request.
+API_PAGES = [
+    ("scan_id", "bigint"), ("start", "bigint"), ("tenant", "string"), ("slice", "string"), ("pull_status", "string"),
+    ("fetched_at", "timestamp_ntz"), ("body", "string"),
+]
+
 TABLE_SCHEMAS = {
+    "api_pages": ddl(API_PAGES),
     "deal_pulls": DEALS.pull_schema(),
     "org_pulls": ORGANIZATIONS.pull_schema(),
     "person_pulls": PERSONS.pull_schema(),

@@ -22,6 +22,7 @@ import sys
 import urllib.parse
 import urllib.request
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,3 +176,39 @@ def rest_paged_scan(spark: SparkSession, record_schema: str, streams: list[dict]
     parsed = F.from_json("record", record_schema, {"timestampNTZFormat": TIMESTAMP_TEXT, "mode": "PERMISSIVE"})
     return raw.select("tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", parsed.alias("r")).select(
         "tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", "r.*")
+
+
+def _walk(outline: pd.DataFrame) -> pd.DataFrame:
+    """The pages of one scan from offset 0 along their links, or none if the way ends at a page with null data."""
+    pages = {row.start: row for row in outline.itertuples()}
+    way, start = [], 0
+    while start in pages:
+        page = pages[start]
+        if page.broken:
+            return outline[["scan_id", "start"]].head(0)
+        way.append(start)
+        start = page.following if page.following > start else None
+    return pd.DataFrame({"scan_id": outline["scan_id"].iloc[0], "start": way}, columns=["scan_id", "start"])
+
+
+def recorded_records(pages: DataFrame, record_schema: str) -> DataFrame:
+    """The records of recorded API responses, as ``rest_paged_scan`` gives them, and their ``scan_id``.
+
+    ``pages`` has one row per request: scan_id, start, tenant, slice, pull_status, fetched_at and the
+    JSON ``body``. Only responses on a scan's way from offset 0 along ``next_start`` count. A scan that
+    comes to a response with null ``data`` broke off: its pages don't show the whole list, so none of
+    its records are used. Repeated responses give repeated records; the order of rows doesn't matter.
+    """
+    paging = "$.additional_data.pagination"
+    more = F.get_json_object("body", f"{paging}.more_items_in_collection") == "true"
+    following = F.when(more, F.get_json_object("body", f"{paging}.next_start").try_cast("bigint"))
+    # A scan asks for one page after the other, so its outline of two numbers a page stays small however long it runs.
+    outline = pages.select("scan_id", "start", F.coalesce(following, F.lit(-1)).alias("following"), F.get_json_object("body", "$.data").isNull().alias("broken"))
+    reached = outline.groupBy("scan_id").applyInPandas(_walk, "scan_id long, start long")
+    whole = pages.join(reached, ["scan_id", "start"], "left_semi")
+    # Records keep their JSON text until each is parsed on its own, so that nested values stay raw.
+    records = whole.select("scan_id", "tenant", "slice", "pull_status", "fetched_at", F.col("start").alias("page_start"),
+                           F.posexplode(F.from_json("body", "data array<string>")["data"]).alias("page_pos", "record"))
+    parsed = F.from_json("record", record_schema, {"timestampNTZFormat": TIMESTAMP_TEXT, "mode": "PERMISSIVE"})
+    envelope = ["scan_id", "tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos"]
+    return records.select(*envelope, parsed.alias("r")).select(*envelope, "r.*")
