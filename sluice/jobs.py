@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sluice.plans import config, crm, crm_reports, cycles, erp, ledger, scoring, staging, transforms
+from sluice.plans import config, crm, crm_analysis, crm_reports, cycles, erp, ledger, scoring, staging, transforms
 
 JOBS = {
     # CRM snapshot jobs and the CRM track
@@ -26,4 +26,7 @@ JOBS = {
     "sentinel_audit": erp.sentinel_audit, "extract_window_gaps": ledger.extract_window_gaps,
     "landing_chunk_gaps": erp.landing_chunk_gaps, "csv_export_deals": staging.csv_export_deals,
     "deal_win_scoring": scoring.deal_win_scoring,
+    "pull_deals_from_api": crm.pull_deals_from_api, "manifest_drift": crm_analysis.manifest_drift,
+    "open_deal_value_daily": crm_analysis.open_deal_value_daily, "revenue_forecast": crm_analysis.revenue_forecast,
+    "neglected_accounts": crm_analysis.neglected_accounts, "unify_contacts": crm_analysis.unify_contacts,
 }

@@ -13,13 +13,14 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice import functions as fx
 from sluice.plans import erp, ledger
 from sluice.plans.config import typed_params
-from sluice.schemas import AGING_LINE_NAMES, BATCH_EVENTS, ETL_PARAMS, JOB_EVENTS, ddl
+from sluice.schemas import AGING_LINE_NAMES, BATCH_EVENTS, ETL_PARAMS, JOB_EVENTS, TABLE_SCHEMAS, ddl
 from sluice.session import new_location
-from sluice.operators.merge import merge_bucketed
+from sluice.operators.merge import merge_bucketed, merge_upsert
 from sluice.sources import fs, warehouse
 from sluice.sources.tables import read_table
 
@@ -188,6 +189,7 @@ def job_event(spark: SparkSession, job_id: int, batch_id: int, batch_name: str,
 JOB_TABLES = {
     "extract_code_combinations": ("ERP.CODE_COMBINATIONS", "landing/CODE_COMBINATIONS"),
     "load_aging_period_lines": ("landing/AGING_PERIOD_LINES", "ODS_INCR.AGING_PERIOD_LINES"),
+    "load_code_combinations": ("landing/CODE_COMBINATIONS", "ODS_INCR.CODE_COMBINATIONS"),
 }
 
 
@@ -195,6 +197,8 @@ class DailyCycle:
     """The daily INCR cycle of one warehouse: ``base_dir`` holds the source tables and the ledger's
     history, ``root`` everything the cycle writes."""
 
+    load_job = "load_aging_period_lines"
+
     def __init__(self, spark: SparkSession, base_dir: str, root: str, landing_dir: str | None = None,
                  buckets: int = TARGET_BUCKETS):
         self.spark, self.base_dir, self.root, self.buckets = spark, base_dir, root, buckets
@@ -220,12 +224,22 @@ class DailyCycle:
             F.max((F.col("batch_name") == "LOAD_INCR") & (F.col("status") == "COMPLETED")).alias("loaded"))
         return batches.agg(F.max_by(F.struct("batch_id", "start", "end", "extracted", "loaded"), "batch_id").alias("b")).first()["b"]
 
-    def open_extract(self, as_of: str) -> None:
-        """Open the next extract batch: its window starts at the last completed end less the lookback."""
+    def count_rows(self, as_of: str) -> None:
+        """Write the row-count table that decides which tables are extracted in chunks."""
         stats = erp.source_stats(self.spark, self.base_dir, as_of)
         location = os.path.join(self.root, "row_counts", uuid.uuid4().hex[:12])
         stats.write.parquet(location)
         record_version(self.spark, self.root, "row_counts", location)
+
+    def chunk_rows(self) -> int | None:
+        """Chunk size of the account combinations, None if they are few enough for one chunk."""
+        stats = self.spark.read.parquet(current_version(self.spark, self.root, "row_counts")["location"])
+        plan = erp.bulk_chunk_plan(stats, read_table(self.spark, self.base_dir, "job_config"))
+        return plan.filter(F.col("table_name") == erp.COMBOS).agg(F.min(F.col("hi") - F.col("lo"))).first()[0]
+
+    def open_extract(self, as_of: str) -> None:
+        """Open the next extract batch: its window starts at the last completed end less the lookback."""
+        self.count_rows(as_of)
         opening = ledger.new_extract_events(typed_params(self.params()), self.events(), as_of, tracks=("INCR",))
         append_events(opening.withColumns({"event_time": _ts(now()), "batch_start_date": _ts(now())}), self.ledger_root)
 
@@ -250,13 +264,9 @@ class DailyCycle:
 
     def extract(self, batch) -> None:
         """Land the account combinations of the batch's window as headered CSV files with a sentinel each."""
-        stats = self.spark.read.parquet(current_version(self.spark, self.root, "row_counts")["location"])
-        plan = erp.bulk_chunk_plan(stats, read_table(self.spark, self.base_dir, "job_config"))
-        # Bulk tables are extracted in chunks of their configured size; a regular one in one chunk.
-        size = plan.filter(F.col("table_name") == erp.COMBOS).agg(F.min(F.col("hi") - F.col("lo"))).first()[0]
         rows = erp.chunked_rows(
             read_table(self.spark, self.base_dir, "code_combos"), "code_combination_id", "last_update_date", str(batch["start"]),
-            str(batch["end"]), size or 2**62, now()[:19], new_location(self.spark, "extract-stage"))
+            str(batch["end"]), self.chunk_rows() or 2**62, now()[:19], new_location(self.spark, "extract-stage"))
         location = os.path.join(self.root, "landing", f"{erp.COMBOS}_UCM{batch['batch_id']}", uuid.uuid4().hex[:12])
         land_extract(rows, location, erp.COMBOS, batch["batch_id"])
         record_version(self.spark, self.root, f"landing/{erp.COMBOS}", location, batch["batch_id"])
@@ -289,7 +299,7 @@ class DailyCycle:
             events = self.events()
             opening = ledger.new_load_events(events, now()).filter(F.col("batch_id") == batch_id)
             append_events(opening.unionByName(next_event(events, batch_id, "LOAD_INCR", "RUNNING")), self.ledger_root)
-            self.run_job(batch_id, "LOAD_INCR", "load_aging_period_lines", lambda: self.load(batch_id))
+            self.run_job(batch_id, "LOAD_INCR", self.load_job, lambda: self.load(batch_id))
         # A failed step raises before this, so the watermark never moves after it.
         self.advance_watermark(batch_id)
 
@@ -300,17 +310,85 @@ class DailyCycle:
         known = read_events(self.spark, self.ledger_root, "job_errors").select("job_id", "try_number").distinct()
         append_events(errors.join(known, ["job_id", "try_number"], "left_anti"), self.ledger_root, "job_errors")
 
-    def run(self, as_of: str = AS_OF) -> DataFrame:
+    def advance(self, as_of: str) -> None:
+        """Finish the batch that an earlier run left open, then run the day's own."""
         last = self.last_batch()
         if last:
             self.finish(last)
         if last is None or last["end"] < datetime.fromisoformat(as_of) + timedelta(days=1):
             self.open_extract(as_of)
             self.finish(self.last_batch())
+
+    def run(self, as_of: str = AS_OF) -> DataFrame:
+        self.advance(as_of)
         self.log_errors()
         return aging_lines(self.spark, self.root)
 
 
+ACCOUNTS = "code_combinations"
+DAY_REPORT = ("as_of timestamp_ntz, batch_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, extracted_rows bigint, "
+              "load_status string, watermark string")
+
+
+class AccountCycle(DailyCycle):
+    """The daily cycle of the account combinations: each load merges what its own batch's extract landed."""
+
+    load_job = "load_code_combinations"
+
+    def count_rows(self, as_of: str) -> None:
+        """One table in one chunk needs no row counts."""
+
+    def chunk_rows(self) -> int | None:
+        return None
+
+    def landed(self, batch_id: int) -> DataFrame:
+        """The rows that a batch's extract landed, typed, without the sentinel."""
+        landing = read_events(self.spark, self.ledger_root, "versions").filter(
+            (F.col("table_name") == f"landing/{erp.COMBOS}") & (F.col("batch_id") == batch_id))
+        return landed_extract(self.spark, landing.agg(F.max_by("location", "written_at")).first()[0], "code_combos", "code_combination_id")
+
+    def load(self, batch_id: int) -> None:
+        rows, current = self.landed(batch_id), current_version(self.spark, self.root, ACCOUNTS)
+        if current:
+            rows = merge_upsert(self.spark.read.parquet(current["location"]), rows, ["code_combination_id"], "last_update_date")
+        location = os.path.join(self.root, ACCOUNTS, uuid.uuid4().hex[:12])
+        rows.write.parquet(location)
+        record_version(self.spark, self.root, ACCOUNTS, location, batch_id)
+
+    def run(self, as_of: str = AS_OF) -> DataFrame:
+        self.advance(as_of)
+        return self.spark.read.parquet(current_version(self.spark, self.root, ACCOUNTS)["location"])
+
+    def catch_up(self, days: list[str]) -> DataFrame:
+        """Run several days in a row and report each as it ended: its batch, window, extracted rows, the
+        state of its load, and the watermark. A day whose load fails doesn't stop the next one, which
+        repeats that load before its own work. Any other failure is raised."""
+        report = []
+        for as_of in days:
+            try:
+                self.advance(as_of)
+            except Exception:
+                failed = self.last_batch()
+                if failed is None or not failed["extracted"] or failed["loaded"]:
+                    raise
+            batch = self.last_batch()
+            state = ledger.batch_state(read_events(self.spark, self.ledger_root)).filter(
+                (F.col("batch_id") == batch["batch_id"]) & (F.col("batch_name") == "LOAD_INCR")).first()
+            start = self.params().filter("track = 'INCR' and parameter_name = 'SRC_EXTRACT_START_DATE'").agg(F.max("value")).first()[0]
+            report.append((datetime.fromisoformat(as_of), batch["batch_id"], batch["start"], batch["end"], self.landed(batch["batch_id"]).count(),
+                           state["status"], start))
+        return self.spark.createDataFrame(report, DAY_REPORT)
+
+
+def landed_extract(spark: SparkSession, location: str, table: str, key: str) -> DataFrame:
+    """Read an extract's chunk files back into the columns and types of ``table``, without sentinels."""
+    fields = TABLE_SCHEMAS[table]
+    columns = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(fields)]
+    text = spark.read.schema(", ".join(f"`{name}` string" for name, _ in columns)).options(header=True, escape='"', multiLine=True).csv(location)
+    typed = [(fx.parse_ts(name, fx.ERP_TS_FILE_FORMAT) if kind == "timestamp_ntz" else F.col(name).cast(kind)).alias(name) for name, kind in columns]
+    return text.select(*typed).filter(~F.col(key).eqNullSafe(-1))
+
+
 def land_extract(extract: DataFrame, location: str, table: str, batch_id: int) -> None:
     """Write an extract's chunks as headered CSV, one folder for each chunk file
     (``file_name=<TABLE>_UCM<batch>_<chunk>.csv``) with its data rows and its sentinel."""

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 from tables import data_dir, duck
-from sluice.plans import config, crm, crm_reports, erp, ledger, staging, transforms
+from sluice.plans import config, crm, crm_analysis, crm_reports, erp, ledger, staging, transforms
 
 JSON_COLS = {"prices", "owner_id"}
 
@@ -81,6 +81,12 @@ CASES = [
     (staging.copy_into_products, staging.COPY_INTO_PRODUCTS_SQL),
     (transforms.sql_transform_query, transforms.SQL_TRANSFORM_SQL),
     (transforms.rebuild_headcount_window, transforms.REBUILD_HEADCOUNT_WINDOW_SQL),
+    (crm.pull_deals_from_api, crm.PULL_DEALS_FROM_API_SQL),
+    (crm_analysis.manifest_drift, crm_analysis.MANIFEST_DRIFT_SQL),
+    (crm_analysis.open_deal_value_daily, crm_analysis.OPEN_DEAL_VALUE_DAILY_SQL),
+    (crm_analysis.revenue_forecast, crm_analysis.REVENUE_FORECAST_SQL),
+    (crm_analysis.neglected_accounts, crm_analysis.NEGLECTED_ACCOUNTS_SQL),
+    (crm_analysis.unify_contacts, crm_analysis.UNIFY_CONTACTS_SQL),
 ]
 
 
