@@ -10,13 +10,14 @@ share an entry of this index are candidates, and every link is verified on the w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.components import connected_components
+from sluice.operators.graph import connected_components
 from sluice.llm.storage import stored
 from sluice.llm.textbytes import blocks, mix, shingle_hashes, slices, word_hashes, word_spans
 
@@ -38,6 +39,7 @@ def band_bounds(largest: int) -> np.ndarray:
     return np.array([*bounds, max(bounds[-1] + 1, int(bounds[-1] * BAND_RATIO))])
 
 
+@cache
 def allocate(upper: int, threshold: int, rows: int) -> tuple[int, int]:
     """How many segments a size band gets, and how many of them are indexed with one-deletion subsets.
 
@@ -62,10 +64,9 @@ def index_entries(tokens: np.ndarray, threshold: int, rows: int, bounds: np.ndar
     if not size:
         return np.zeros(0, np.uint64)
     own = int(np.searchsorted(bounds, size, side="right")) - 1
+    reach = int(np.searchsorted(bounds * threshold, size * 100, side="right"))  # bands that start within reach
     out = []
-    for band in (own, own + 1):
-        if band > own and size * 100 < threshold * bounds[band]:
-            break
+    for band in range(own, max(own + 1, reach)):
         segments, deletions = allocate(int(bounds[band + 1]) - 1, threshold, rows)
         segment = (tokens % np.uint64(segments)).astype(np.int64)
         low = np.bincount(segment, (tokens & np.uint64(0xFFFFFFFF)).astype(np.float64), segments).astype(np.uint64)
@@ -99,23 +100,37 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(_signed(np.concatenate([*parts, np.zeros(0, np.uint64)]))))
 
 
-def _describe(shingle: int, threshold: int, rows: int):
+def sampled(tokens: np.ndarray, threshold: int) -> np.ndarray:
+    """A fixed share of all shingles, by hash: well above the share that linked sets may differ in."""
+    return tokens[tokens % np.uint64(max(1, 60 // (100 - threshold) if threshold < 100 else 60)) == 0]
+
+
+def _describe(shingle: int, threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = band_bounds(1 << 34)
         for batch in slices(batches):
-            sizes, ids, sketches, entries = [], [], [], []
+            sizes, ids, sketches, samples = [], [], [], []
             for tokens in _sets(batch.column("text"), shingle):
                 slots = (tokens >> np.uint64(33)) % np.uint64(64 * SKETCH_WORDS)
                 odd = np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 sizes.append(len(tokens))
                 ids.append((tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)))
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
-                entries.append(index_entries(tokens, threshold, rows, bounds))
+                samples.append(sampled(tokens, threshold))
             ids = np.array(ids, dtype=np.uint64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_signed(np.ascontiguousarray(ids[:, 0]))),
-                 pa.array(_signed(np.ascontiguousarray(ids[:, 1]))), _list_array(sketches), _list_array(entries)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "entries"])
+                 pa.array(_signed(np.ascontiguousarray(ids[:, 1]))), _list_array(sketches), _list_array(samples)],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "sample"])
+
+    return run
+
+
+def _index(shingle: int, threshold: int, rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = band_bounds(1 << 34)
+        for batch in slices(batches):
+            entries = [index_entries(tokens, threshold, rows, bounds) for tokens in _sets(batch.column("text"), shingle)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _list_array(entries)], names=["id", "entries"])
 
     return run
 
@@ -160,23 +175,29 @@ def jaccard_components(docs: DataFrame, shingle: int = 3, threshold: int = 90) -
     A text with fewer words is one run; a null or empty text, or one without words, links with
     nothing and is its own component. ``component_id`` is the smallest ``doc_id`` in reach.
 
-    Documents with equal sets are one class, joined through its smallest id. Within an index entry
+    Documents with equal sets are one class, joined through its smallest id. A class with more
+    shingles of its own than a linked set may lack is done; a sample of the shingles is enough to tell
+    that for most texts, and only the others are indexed. Within an index entry
     the classes first link to the entry's smallest id. Only entries whose members still lie in
     different components are compared pair by pair, and a pair leaves that join only if the
     sketches allow a link. So copies never expand into pairs, however many there are.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-    rows = docs.count()
     described = stored(docs.mapInArrow(
-        _describe(shingle, threshold, rows),
-        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, entries array<long>"))
+        _describe(shingle, threshold),
+        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, sample array<long>"))
     classes = stored(described.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id")))
     first = described.withColumnRenamed("doc_id", "id").join(_sized(classes.select("id")), "id", "left_semi")
-    index = first.select("id", F.explode("entries").alias("entry"))
+    single = first.select("id", F.explode("sample").alias("token")).groupBy("token").agg(F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last")
+    single = single.groupBy("id").agg(F.count(F.lit(1)).alias("single"))
+    first = first.join(single, "id", "left").filter(F.coalesce("single", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - threshold))
+    sizes = stored(first.select("id", "n_shingles", "sketch"))
+    searched = docs.join(_sized(sizes.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
+    index = searched.mapInArrow(_index(shingle, threshold, sizes.count()), "id long, entries array<long>").select("id", F.explode("entries").alias("entry"))
+    index = stored(index)
     hubs = index.groupBy("entry").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
     shared = stored(index.join(_sized(hubs), "entry"))
 
-    sizes = stored(first.select("id", "n_shingles", "sketch"))
     near = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     near = near.join(sizes.alias("x"), F.col("a") == F.col("x.id")).join(sizes.alias("y"), F.col("b") == F.col("y.id"))
     links = stored(_verified(stored(near.filter(_plausible("x", "y", threshold)).select("a", "b")), docs, shingle, threshold))

@@ -7,6 +7,7 @@ as empty. Words are maximal runs of bytes other than space and 0x09-0x0D.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 #: Bytes handled at once, so that the arrays of one step stay small whatever a batch holds.
 BLOCK_BYTES = 2_000_000
 
+_libc = ctypes.CDLL(None)
+
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -110,7 +113,10 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about ``BLOCK_BYTES`` of text; a longer text is a slice of its own."""
+    """The batches in slices of about ``BLOCK_BYTES`` of text; a longer text is a slice of its own.
+
+    A Python worker lives on after its task, so what the task no longer needs goes back to the system.
+    """
     for batch in batches:
         _, offsets = buffers(batch.column(column))
         row = 0
@@ -118,3 +124,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):
+        _libc.malloc_trim(0)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from sluice.llm import (benchmark_leaks, components, language_id, page_text, piece_encoding, quality_rules, secrets,
+from sluice.llm import (benchmark_leaks, language_id, page_text, piece_encoding, quality_rules, secrets,
                         similarity_join, token_counts, toxicity)
 
 SYLLABLES = "ta ko mi re su la no vi pe du ge".split()
@@ -38,7 +38,7 @@ def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-@pytest.mark.parametrize(("shingle", "threshold"), [(3, 90), (2, 60)])
+@pytest.mark.parametrize(("shingle", "threshold"), [(3, 90), (5, 80), (2, 60)])
 def test_similarity_components_equal_brute_force(spark, shingle, threshold):
     rng = random.Random(3)
     texts = [*ODD, *ODD]
@@ -78,12 +78,6 @@ def test_deletion_entries_find_sets_that_differ_in_one_shingle_per_segment():
             assert entries[0] & entries[1]
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3)]
-    got = result(components.connected_components(spark.createDataFrame(edges, "a long, b long")))
-    assert {i: r[1] for i, r in got.items()} == {i: 0 if i < 50 else 100 for i in [*range(41), *range(100, 130)]}
-
-
 def test_quality_measures_and_verdicts(spark):
     rng = random.Random(5)
     good = made_up(rng, 200)
