@@ -38,6 +38,12 @@ def test_components_of_ordered_structs(spark):
     assert {tuple(r["component"]) for r in got} == {(0, "b")} and len(got) == 25
 
 
+def test_components_of_a_long_chain_and_a_star(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r["id"]: r["component"] for r in got} == {i: 0 if i < 50 else 100 for i in [*range(41), *range(100, 130)]}
+
+
 def test_landed_extract_gives_back_typed_rows(spark, tmp_path):
     from sluice.plans.erp import delta_extract
     from sluice.schemas import TABLE_SCHEMAS
