@@ -24,9 +24,13 @@ from sluice.llm.textbytes import mix, slices
 #: Pages that an equivalence class must cover, at least, and the share of the host's pages and text.
 MIN_PAGES, MIN_PAGE_SHARE, MIN_TEXT_SHARE = 3, 0.5, 0.6
 
+_ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+# Browsers read these up to their closing tag or the page's end, whatever is inside; the others below need a closing tag.
+_RAW = "script|style|noscript|textarea|title|iframe"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>|<(?P<skip>template|svg|select|button)(?=[\s/>]){_ATTRIBUTES}>.*?</(?P=skip)\s*>"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|<[/!?a-zA-Z][^>]*>", re.S | re.I)
 _NAMING = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -36,19 +40,30 @@ ASIDES = frozenset("nav header footer aside form head dialog menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices "
     "alert popup modal overlay newsletter subscribe subscription signup login sidebar sidebars menu nav navbar navigation breadcrumb breadcrumbs "
-    "footer masthead comment comments reply replies respond responses disqus discussion related recommended share sharing social widget widgets "
+    "footer masthead comment comments reply replies respond responses disqus related recommended share sharing social widget widgets "
     "toolbar pagination pager search complementary contentinfo dialog".split())
+#: Words that may stand beside those in a name without changing what it says: "related-posts" is an aside, "related-work" is content.
+NEUTRAL_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons column container content fixed form global group icons inner item items left link links "
+    "list main message outer page panel post posts primary right row secondary section site slot story stories text top unit wrap wrapper".split())
+#: Elements that hold the content or all of the page; their classes describe the page's layout.
+FRAMES = frozenset("html body main article".split())
 HEADERS = frozenset(("header", "site-header", "page-header", "top-header"))
 
 
+def _names_aside(name: str) -> bool:
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    return not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | NEUTRAL_WORDS or name in HEADERS
+
+
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's name with its first class, and whether it holds anything but content."""
     label, aside = tag, tag in ASIDES
     for key, *values in _NAMING.findall(attributes) if "=" in attributes else ():
-        value = "".join(values).lower()
-        if key.lower() == "class" and value.split():
-            label = f"{tag}.{value.split()[0]}"
-        aside = aside or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)) or not HEADERS.isdisjoint(value.split())
+        names = "".join(values).lower().split()
+        if key.lower() == "class" and names:
+            label = f"{tag}.{names[0]}"
+        aside = aside or tag not in FRAMES and any(map(_names_aside, names))
     return label, aside
 
 
@@ -65,7 +80,7 @@ def read_page(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             yield stack[-1][1], stack[-1][2], fresh, html.unescape(page[at : token.start()])
             fresh = False
         at = token.end()
-        closing, tag, attributes = token[2], (token[3] or "").lower(), token[4] or ""
+        closing, tag, attributes = token["close"], (token["tag"] or "").lower(), token["attributes"] or ""
         if not tag:
             continue
         if tag not in INLINE:
@@ -149,7 +164,10 @@ def content_slots(pages: DataFrame) -> DataFrame:
     classes = elements.groupBy("host", "vector").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     inner = elements.join(classes, ["host", "vector"]).join(whole, "host").filter(
         (F.col("pages") >= F.greatest(F.lit(MIN_PAGES), F.col("all_pages") * MIN_PAGE_SHARE)) & (F.col("chars") >= F.col("all_chars") * MIN_TEXT_SHARE))
-    return inner.groupBy("host").agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "chars", "path")).alias("slot"))
+    deepest = inner.groupBy("host").agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "chars", "path")).alias("slot"))
+    # Title and lead often stand beside the element with the long text, so the whole article around it counts.
+    around = [F.nullif(F.regexp_extract("slot", rf"^(?:/[^/]*)*?/{tag}(?:[.][^/]*)?(?=/|$)", 0), F.lit("")) for tag in ("article", "main")]
+    return deepest.select("host", F.coalesce(*around, "slot").alias("slot"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,6 +154,19 @@ def test_page_text_keeps_the_article_alone(spark):
     assert [got[i]["text"] for i in (5, 6, 7)] == ["alone", "", ""]
 
 
+def test_page_text_keeps_title_and_lead_on_small_and_large_hosts(spark):
+    def page(i, wrapper):
+        return (f"<body class='home sidebar-right'><div class='site-header'>Site {i}</div><{wrapper} class='post has-comments'><h1>Title {i}</h1><p>lead {i}</p>"
+                f"<svg viewBox='0 > 1' /><button-group>x</button-group><div class=text>{'long text ' * 30}{i}<svg><path/></svg><section id=related-work>work {i}</section>"
+                f"<div class='related-posts'>other {i}</div><button>press</button></div></{wrapper}><div id=comments>reader {i}</div></body>")
+
+    pages = [(100 * host + i, f"http://{host}.example/{i}", page(i, wrapper)) for host, (n, wrapper) in enumerate([(2, "article"), (5, "article"), (5, "main")])
+             for i in range(n)]
+    got = result(page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")))
+    assert {k: r["text"] for k, r in got.items()} == {
+        k: f"Title {k % 100} lead {k % 100} x {'long text ' * 30}{k % 100} work {k % 100}" for k, _, _ in pages}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     sounds = {"xa": ["ta", "ko", "mi"], "xb": ["tö", "kä", "mi"], "xc": ["st", "ra", "ing"]}
