@@ -13,6 +13,7 @@ copied is another chance to find it.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,8 +23,22 @@ from pyspark.sql import DataFrame
 
 from sluice.llm.textbytes import LOWER, SPACE, blocks, mix, slices, word_spans
 
-#: Steps of the walk, places in each sample, and samples.
-STEPS, PLACES, SAMPLES = 48, 15, 8
+#: Share of an item that may be edited, in percent, and the share of items changed that much that shall be found.
+MAX_EDITS, RECALL = 20, 0.97
+#: Steps of the walk over a window, and places in each sample.
+STEPS, PLACES = 48, 10
+
+
+def samples_needed(recall: float, max_edits: int, places: int) -> int:
+    """Samples that find the share ``recall`` of the items with ``max_edits`` percent of edits.
+
+    Measured on random edits: a place of two matching windows differs with 0.35 times the edited share,
+    and an item's overlapping windows give as many chances as 0.63 independent ones.
+    """
+    return math.ceil(math.log(1 - recall) / -(0.63 * (1 - 0.35 * max_edits / 100) ** places))
+
+
+SAMPLES = samples_needed(RECALL, MAX_EDITS, PLACES)
 #: Windows that walk together: few enough for their state to stay in the processor's cache.
 _TOGETHER = 8192
 #: Items searched for in one pass over the documents.
@@ -104,12 +119,14 @@ class ItemIndex:
             for sample, hashes in zip(entries, window_hashes(data, whole), strict=True):
                 sample.append(hashes)
         self.places = np.array(places, dtype=np.int64).reshape(-1, 2)
+        # Most windows of a document are ruled out by a bitmap with sixteen places for each window of the items.
+        self.shift = np.uint64(64 - max(12, (16 * len(places)).bit_length()))
         self.samples = []
         for sample in entries:
             hashes = np.concatenate([*sample, np.zeros(0, np.uint64)])
             order = np.argsort(hashes, kind="stable")
-            seen = np.zeros(1 << 22, dtype=bool)
-            seen[(hashes >> np.uint64(42)).astype(np.int64)] = True
+            seen = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+            seen[(hashes >> self.shift).astype(np.int64)] = True
             self.samples.append((hashes[order], order, seen))
 
     def candidates(self, data: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
@@ -118,7 +135,7 @@ class ItemIndex:
         if not len(self.places):
             return found
         for hashes, (known, order, seen) in zip(window_hashes(data, starts), self.samples, strict=True):
-            maybe = np.flatnonzero(seen[(hashes >> np.uint64(42)).astype(np.int64)])
+            maybe = np.flatnonzero(seen[(hashes >> self.shift).astype(np.int64)])
             low, high = np.searchsorted(known, hashes[maybe]), np.searchsorted(known, hashes[maybe], side="right")
             for window, a, b in zip(maybe[low < high], low[low < high], high[low < high], strict=True):
                 for k, offset in self.places[order[a:b]]:
@@ -170,13 +187,14 @@ def _search(items: list[tuple[int, str]], max_edits: int):
     return run
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, max_edits: int = 20) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Benchmark items that occur in documents: (doc_id, item_id, edits, item_bytes, end_byte).
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other columns are
     ignored. An item occurs in a document if some part of the text lies within an edit distance of
     ``max_edits`` percent of the item's length in bytes; case of A-Z and the kind and amount of
-    white space don't count. One row per document and item holds the best such part: its edits and
+    white space don't count. The search finds ``RECALL`` of the items with 20 percent of edits, and more
+    of those with less. One row per document and item holds the best such part: its edits and
     where it ends in the text. Items shorter than one window are found only unchanged. Null or
     empty texts and items match nothing. A repeated row gives a row for each copy.
 
@@ -198,7 +216,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, max_edits: int = 20) -> DataFr
     return found
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, max_edits: int = 20) -> DataFrame:
+def without_leaks(docs: DataFrame, items: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The documents in which no item occurs, with their columns unchanged."""
     from sluice.llm.storage import stored
 

@@ -141,6 +141,23 @@ def test_changed_benchmark_items_are_found(spark):
     assert benchmark_leaks.without_leaks(table(spark, texts), bench).count() == len(texts) - 20
 
 
+def test_leak_search_reaches_its_recall_at_most_edits(spark):
+    rng = random.Random(12)
+    items = [made_up(rng, 30) for _ in range(300)]
+
+    def edited(text):
+        letters = list(text)
+        for _ in range(len(text) * 19 // 100):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randrange(2)] = rng.choice(["", "x", "q"])
+        return "".join(letters)
+
+    texts = [f"{made_up(rng, 20)} {edited(item)} {made_up(rng, 20)}" for item in items]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r[0], r[1]) for r in benchmark_leaks.find_leaks(table(spark, texts), bench).collect()}
+    assert found <= {(i, i) for i in range(300)} and len(found) >= 300 * (benchmark_leaks.RECALL - 0.03)
+
+
 def test_page_text_keeps_the_article_alone(spark):
     def page(i, body):
         return (f"<html><head><title>t{i}</title><script>if (a<b) x='</p>'</script></head><body><nav><a href=/>menu {i}</a></nav>"
