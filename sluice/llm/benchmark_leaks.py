@@ -24,18 +24,18 @@ from pyspark.sql import DataFrame
 from sluice.llm.textbytes import LOWER, SPACE, blocks, mix, slices, word_spans
 
 #: Share of an item that may be edited, in percent, and the share of items changed that much that shall be found.
-MAX_EDITS, RECALL = 20, 0.97
-#: Steps of the walk over a window, and places in each sample.
-STEPS, PLACES = 48, 10
+MAX_EDITS, RECALL = 20, 0.9
+#: Steps of the walk over a window, and places in each sample. Fewer places find more per sample, but let many chance candidates through to the edit check.
+STEPS, PLACES = 48, 14
 
 
 def samples_needed(recall: float, max_edits: int, places: int) -> int:
     """Samples that find the share ``recall`` of the items with ``max_edits`` percent of edits.
 
-    Measured on random edits: a place of two matching windows differs with 0.35 times the edited share,
-    and an item's overlapping windows give as many chances as 0.63 independent ones.
+    Fitted to measurements on random edits of about a fifth of the text: a place of two matching windows
+    differs with 0.87 times the edited share, and an item gives as many chances as 2.45 independent windows.
     """
-    return math.ceil(math.log(1 - recall) / -(0.63 * (1 - 0.35 * max_edits / 100) ** places))
+    return math.ceil(math.log(1 - recall) / -(2.45 * (1 - 0.87 * max_edits / 100) ** places))
 
 
 SAMPLES = samples_needed(RECALL, MAX_EDITS, PLACES)
