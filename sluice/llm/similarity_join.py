@@ -105,22 +105,33 @@ def sampled(tokens: np.ndarray, threshold: int) -> np.ndarray:
     return tokens[tokens % np.uint64(max(1, 60 // (100 - threshold) if threshold < 100 else 60)) == 0]
 
 
+def parities(tokens: np.ndarray, words: int) -> np.ndarray:
+    """A sketch of ``words`` times 64 bits: each bit tells whether an odd number of the set's shingles falls on it."""
+    slots = (tokens >> np.uint64(33)) % np.uint64(64 * words)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def outline_words(size: int) -> int:
+    """Words of the long sketch: the power of two that gives each of ``size`` shingles a bit or more."""
+    return 1 << max(0, (size - 1) // 64).bit_length()
+
+
 def _describe(shingle: int, threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, ids, sketches, samples = [], [], [], []
+            sizes, ids, sketches, outlines, samples = [], [], [], [], []
             for tokens in _sets(batch.column("text"), shingle):
-                slots = (tokens >> np.uint64(33)) % np.uint64(64 * SKETCH_WORDS)
-                odd = np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 sizes.append(len(tokens))
                 ids.append((tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)))
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
+                sketches.append(parities(tokens, SKETCH_WORDS))
+                outlines.append(parities(tokens, outline_words(len(tokens))))
                 samples.append(sampled(tokens, threshold))
             ids = np.array(ids, dtype=np.uint64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_signed(np.ascontiguousarray(ids[:, 0]))),
-                 pa.array(_signed(np.ascontiguousarray(ids[:, 1]))), _list_array(sketches), _list_array(samples)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "sample"])
+                 pa.array(_signed(np.ascontiguousarray(ids[:, 1]))), _list_array(sketches), _list_array(outlines), _list_array(samples)],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "outline", "sample"])
 
     return run
 
@@ -150,14 +161,39 @@ def _plausible(left: str, right: str, threshold: int) -> F.Column:
     return flips * (100 + threshold) <= (F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")) * (100 - threshold)
 
 
+def _xor(left: F.Column, right: F.Column) -> F.Column:
+    return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))
+
+
+def _halved(outline: F.Column) -> F.Column:
+    """The outline the set would have at half the length: bits half a length apart fall together."""
+    half = (F.size(outline) / 2).cast("int")
+    return _xor(F.slice(outline, F.lit(1), half), F.slice(outline, half + 1, half))
+
+
+def close_pairs(pairs: DataFrame, sizes: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose outlines allow a link; outlines of lengths more than one step apart prove nothing."""
+    left = sizes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("outline").alias("x"))
+    right = sizes.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("outline").alias("y"))
+    x, y = F.col("x"), F.col("y")
+    differing = (F.when(F.size(x) == F.size(y), _xor(x, y)).when(F.size(x) == 2 * F.size(y), _xor(_halved(x), y))
+                 .when(2 * F.size(x) == F.size(y), _xor(x, _halved(y))).otherwise(F.array().cast("array<bigint>")))
+    flips = F.aggregate(differing, F.lit(0), lambda total, word: total + F.bit_count(word))
+    return pairs.join(left, "a").join(right, "b").filter(flips * (100 + threshold) <= (F.col("n") + F.col("m")) * (100 - threshold)).select("a", "b")
+
+
 def _sized(rows: DataFrame) -> DataFrame:
     """``rows``, stored, and marked for broadcast if they are few enough."""
     rows = stored(rows)
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets reach the threshold."""
+def _verified(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets reach the threshold.
+
+    A pair carries a whole set through the join, so the outlines, a 64th of that, first rule out what they can.
+    """
+    pairs = stored(close_pairs(pairs, sizes, threshold))
     wanted = _sized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_tokens(shingle), "id long, tokens array<long>"))
     left, right = sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), sets.select(F.col("id").alias("b"), F.col("tokens").alias("y"))
@@ -185,13 +221,14 @@ def jaccard_components(docs: DataFrame, shingle: int = 3, threshold: int = 90) -
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     described = stored(docs.mapInArrow(
         _describe(shingle, threshold),
-        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, sample array<long>"))
+        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, outline array<long>, sample array<long>"))
     classes = stored(described.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id")))
     first = described.withColumnRenamed("doc_id", "id").join(_sized(classes.select("id")), "id", "left_semi")
     single = first.select("id", F.explode("sample").alias("token")).groupBy("token").agg(F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last")
     single = single.groupBy("id").agg(F.count(F.lit(1)).alias("single"))
     first = first.join(single, "id", "left").filter(F.coalesce("single", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - threshold))
-    sizes = stored(first.select("id", "n_shingles", "sketch"))
+    outlined = stored(first.select("id", "n_shingles", "sketch", "outline"))
+    sizes = outlined.drop("outline")
     searched = docs.join(_sized(sizes.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
     index = searched.mapInArrow(_index(shingle, threshold, sizes.count()), "id long, entries array<long>").select("id", F.explode("entries").alias("entry"))
     index = stored(index)
@@ -200,7 +237,7 @@ def jaccard_components(docs: DataFrame, shingle: int = 3, threshold: int = 90) -
 
     near = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     near = near.join(sizes.alias("x"), F.col("a") == F.col("x.id")).join(sizes.alias("y"), F.col("b") == F.col("y.id"))
-    links = stored(_verified(stored(near.filter(_plausible("x", "y", threshold)).select("a", "b")), docs, shingle, threshold))
+    links = stored(_verified(stored(near.filter(_plausible("x", "y", threshold)).select("a", "b")), outlined, docs, shingle, threshold))
     found = connected_components(links)
 
     labelled = shared.select("entry", "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -209,7 +246,7 @@ def jaccard_components(docs: DataFrame, shingle: int = 3, threshold: int = 90) -
     rest = members.alias("x").join(members.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (F.col("x.id") < F.col("y.id"))
                                    & (F.col("x.component") != F.col("y.component")) & _plausible("x", "y", threshold))
     rest = stored(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = stored(_verified(rest, docs, shingle, threshold))
+    more = stored(_verified(rest, outlined, docs, shingle, threshold))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 

@@ -66,6 +66,23 @@ def test_similarity_components_equal_brute_force(spark, shingle, threshold):
     assert [(got[i][1], got[i][2]) for i in range(len(texts))] == [(len(s), c) for s, c in zip(sets, label, strict=True)]
 
 
+def test_outlines_keep_every_link_across_lengths_and_drop_unrelated_sets(spark):
+    rng = np.random.default_rng(2)
+    rows, pairs, linked = [], [], set()
+    for size in (1, 60, 66, 130, 260, 1030):  # some shortened sets get an outline of half the length
+        full = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        other = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        for tokens in (full, full[: -(-len(full) * 4 // 5)], other):
+            outline = similarity_join.parities(tokens, similarity_join.outline_words(len(tokens)))
+            rows.append((len(rows), len(tokens), outline.view(np.int64).tolist()))
+        first = len(rows) - 3
+        pairs += [(first, first + 1), (first + 1, first), (first, first + 2)]
+        linked |= {(first, first + 1), (first + 1, first)}
+    sizes = spark.createDataFrame(rows, "id long, n_shingles long, outline array<long>")
+    kept = similarity_join.close_pairs(spark.createDataFrame(pairs, "a long, b long"), sizes, 80).collect()
+    assert {tuple(r) for r in kept} == linked
+
+
 def test_deletion_entries_find_sets_that_differ_in_one_shingle_per_segment():
     rng = np.random.default_rng(1)
     bounds = similarity_join.band_bounds(1000)
