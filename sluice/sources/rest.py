@@ -171,7 +171,8 @@ def rest_paged_scan(spark: SparkSession, record_schema: str, streams: list[dict]
     work_root(spark)
     raw = spark.read.format("crm_pages").options(**opts).load().checkpoint(eager=True)
     ends = raw.filter(F.col("record").isNull()).groupBy("stream").agg(F.min("page_start").alias("end"))
-    raw = raw.filter(F.col("record").isNotNull()).join(ends, "stream", "left").filter(
+    # At most one end per stream: sent to the records, which stay as dealt to the readers.
+    raw = raw.filter(F.col("record").isNotNull()).join(F.broadcast(ends), "stream", "left").filter(
         F.col("end").isNull() | (F.col("page_start") < F.col("end")))
     parsed = F.from_json("record", record_schema, {"timestampNTZFormat": TIMESTAMP_TEXT, "mode": "PERMISSIVE"})
     return raw.select("tenant", "slice", "pull_status", "fetched_at", "page_start", "page_pos", parsed.alias("r")).select(

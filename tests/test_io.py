@@ -141,6 +141,14 @@ def test_paged_scan_stops_at_null_page(spark, scratch_dir, readers):
     assert sorted(r["id"] for r in got) == list(range(5))
 
 
+def test_paged_scan_does_not_gather_a_stream_in_one_task(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "pages-plan")
+    _write_pages(root, "s1", [{"id": i} for i in range(7)], limit=5)
+    scan = rest_paged_scan(spark, "id bigint", [{"name": "s1"}], readers=2, transport="files", root=root, limit=5)
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_decode_python_literals(spark):
     # Made-up staged text in Python literal syntax, as a pandas-based staging step writes it.
     texts = [
