@@ -5,7 +5,8 @@ templates. A file's title, its whole text, its comment blocks, their paragraphs
 sentences are compared in turn; the first of these steps that reaches the limit names the licence.
 So a whole licence file isn't judged by one of its lines, and a header may be wrapped and commented
 in any way. A file without a licence takes that of the licence file in its nearest ancestor
-directory.
+directory. Licence files are known by their names or, where files have none, by holding a whole
+licence text and hardly anything else.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ GNU = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
 MIN_COSINE = 0.8
+#: How like a whole licence text a text must be to count as a licence file without a name.
+MIN_WHOLE = 0.9
 
 #: What a text says that may name a licence.
 _NOTICE = "(?i)licen[sc]e|all rights reserved|permission is hereby|permission to use|creative commons|redistribution and use"
@@ -67,9 +70,14 @@ class Templates(NamedTuple):
     weights: dict[str, tuple[np.ndarray, np.ndarray]]
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every whole licence text."""
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in package_files("sluice.llm").joinpath("license_texts").iterdir())
+
+
 def template_texts() -> list[tuple[str, str]]:
     """(licence, text) of every template: whole texts, notices and SPDX tags."""
-    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in package_files("sluice.llm").joinpath("license_texts").iterdir()]
+    texts = whole_texts()
     texts += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     for name, (title, version, date) in GNU.items():
         terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the {title}"
@@ -136,18 +144,20 @@ def name_license(text: str, templates: Templates) -> tuple[float, str] | None:
     return reserved
 
 
-def _scan(templates: Templates):
+def _scan(templates: Templates, whole: Templates):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            best = [name_license(text, templates) if text else None for text in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
+            best = [name_license(text, templates) if text else None for text in texts]
+            alone = [b is not None and closest(text, whole)[0] >= MIN_WHOLE for b, text in zip(best, texts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), pa.array([b and b[0] for b in best], pa.float64()), pa.array([b and b[1] for b in best], pa.string())],
-                names=["path", "cosine", "license"])
+                [batch.column("path"), pa.array([b and b[0] for b in best], pa.float64()), pa.array([b and b[1] for b in best], pa.string()),
+                 pa.array(alone, pa.bool_())], names=["path", "cosine", "license", "whole"])
 
     return run
 
 
-def scan_licenses(files: DataFrame) -> DataFrame:
+def scan_licenses(files: DataFrame, named: bool = True) -> DataFrame:
     """The licence of every file: (path, license, cosine, inherited_from).
 
     ``files`` has a unique ``path`` with ``/`` between directories, and ``text``; other columns are
@@ -155,14 +165,18 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     ``inherited_from`` names the directory it came from (empty for the root) and is null for a
     file's own licence. A null or empty text has none. Of several licence files in a directory
     the one with the best match counts, and of equal ones the last name in the alphabet.
+    Where paths end in numbers instead of file names (``named=False``), a licence file is one
+    that holds a whole licence text and hardly anything else.
     """
     text = F.col("text").cast("string")
     told = files.select(F.col("path").cast("string"), F.when(text.rlike(_NOTICE), text).alias("text"))
-    rows = told.mapInArrow(_scan(build_templates(template_texts())), "path string, cosine double, license string")
-    rows = stored(rows.select("path", F.when(F.col("license").isNotNull(), F.struct("cosine", "license")).alias("best")))
+    scan = _scan(build_templates(template_texts()), build_templates(whole_texts()))
+    rows = told.mapInArrow(scan, "path string, cosine double, license string, whole boolean")
+    rows = stored(rows.select("path", "whole", F.when(F.col("license").isNotNull(), F.struct("cosine", "license")).alias("best")))
     parts = F.split("path", "/")
     folder = lambda depth: F.array_join(F.slice(parts, 1, depth), "/")
-    licences = rows.filter(F.col("best").isNotNull() & F.element_at(parts, -1).rlike(_LICENCE_FILE)).groupBy(
+    licence_file = F.element_at(parts, -1).rlike(_LICENCE_FILE) if named else F.col("whole")
+    licences = rows.filter(F.col("best").isNotNull() & licence_file).groupBy(
         folder(F.size(parts) - 1).alias("folder")).agg(F.max_by("best", F.struct("best.cosine", "best.license")).alias("given"))
     ancestors = rows.filter("best is null").select("path", F.explode(F.transform(F.sequence(F.lit(0), F.size(parts) - 1), folder)).alias("folder"))
     nearest = ancestors.join(stored(licences), "folder").groupBy("path").agg(

@@ -86,10 +86,15 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Licence of every document, with each source as a directory of documents."""
+    """Licence of every document; one without takes that of a licence text in its source.
+
+    Each source is a directory of documents, and a document without a source stands alone.
+    """
     docs = _table(spark, sf_dir, "documents")
-    files = docs.select(F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path"), "text")
-    return license_scans.scan_licenses(files).select(
+    doc_id = F.col("doc_id").cast("string")
+    source = F.coalesce(F.nullif("source", F.lit("")), F.concat(F.lit("?"), doc_id))
+    files = docs.select(F.concat_ws("/", source, doc_id).alias("path"), "text")
+    return license_scans.scan_licenses(files, named=False).select(
         F.element_at(F.split("path", "/"), -1).cast("long").alias("doc_id"), "license", "cosine", "inherited_from")
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.llm.license_scans import GNU, build_templates, name_license, scan_licenses, template_texts
+from sluice.llm.license_scans import GNU, build_templates, name_license, scan_licenses, template_texts, whole_texts
+from sluice.llm.queries import document_licenses
 
 #: A header in the usual wording, wrapped as in source files; made up for the test around the licence's name.
 HEADER = """frob.c - turns knobs
@@ -69,3 +70,17 @@ def test_own_notices_and_the_nearest_licence_file(spark):
                    "g/COPYING.LESSER": ("LGPL-3.0", None), "g/src/deep/f.c": ("LGPL-3.0", "g")}
     assert scan_licenses(files).count() == len(rows)
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_documents_take_the_licence_text_of_their_source(spark, tmp_path):
+    whole = dict(whole_texts())
+    owned = {name: f"Copyright 2021 Some Author\n\n{whole[name]}" for name in ("MIT", "Apache-2.0", "ISC", "MPL-2.0")}
+    rows = [(1, "a", owned["MIT"]), (2, "a", "plain words"), (3, "a", None), (4, "a", "Some text. Licensed under CC BY-NC 4.0."),
+            (5, "a/b", "more words"), (6, "a/c", owned["Apache-2.0"]), (7, "a/c", "words"),
+            (8, "d", "Released under the MIT License."), (9, "d", "words beside a mere notice"), (10, "d", commented(whole["ISC"])),
+            (11, None, owned["ISC"]), (12, None, "words"), (13, "", owned["MPL-2.0"]), (14, "11", "words"), (15, "", "words")]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: (r["license"], r["inherited_from"]) for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {1: ("MIT", None), 2: ("MIT", "a"), 3: ("MIT", "a"), 4: ("CC-BY-NC-4.0", None), 5: ("MIT", "a"), 6: ("Apache-2.0", None),
+                   7: ("Apache-2.0", "a/c"), 8: ("MIT", None), 9: (None, None), 10: ("ISC", None), 11: ("ISC", None), 12: (None, None),
+                   13: ("MPL-2.0", None), 14: (None, None), 15: (None, None)}
